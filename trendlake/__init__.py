@@ -7,3 +7,12 @@ job runs) feeds alerts, storage and run-health reports.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions that run inside Spark tasks (pandas UDFs, mapInPandas
+# writers, streaming state functions) are shipped with their code, so
+# executors need not have this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -5,17 +5,11 @@ Kept in its own module without postponed annotations: pandas UDFs read their
 """
 
 import json
-import sys
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Ship this module's code with the UDF, so Python workers need not have the
-# package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def paths_of(doc_json):
     """Sorted field paths of a JSON object document; [] for anything else.

@@ -53,3 +53,83 @@ def read_batch(spark: SparkSession, path: str, day: str, day_col: str = "_batch_
     """Only one batch's rows; on a table partitioned by ``day_col`` this
     prunes to a single partition folder."""
     return spark.read.parquet(path).where(F.col(day_col) == F.lit(day))
+
+
+def append(df: DataFrame, path: str, partition_by=()) -> None:
+    """Append rows; new columns become part of the table (read with
+    ``merge_schema``), older files read them as null."""
+    w = df.write.mode("append")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+
+
+def write_new(df: DataFrame, path: str, partition_by=(), max_records_per_file: int | None = None) -> None:
+    """Write a complete table into a folder that does not exist yet."""
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    if max_records_per_file:
+        w = w.option("maxRecordsPerFile", int(max_records_per_file))
+    w.parquet(path)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by) -> None:
+    """Replace only the partitions that ``df`` has rows for (dynamic
+    partition overwrite); Spark swaps each partition folder at job commit."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+
+
+def overwrite(df: DataFrame, path: str, partition_by=()) -> None:
+    """Replace the whole table at ``path`` with ``df`` (which must not read
+    from ``path``)."""
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists (a cheap listing through Spark's reader)."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as exc:  # missing path or empty folder
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
+            return False
+        raise
+
+
+def _ddl(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def register(spark: SparkSession, db: str, name: str, path: str, schema: T.StructType | None = None,
+             partition_by=(), db_location: str | None = None) -> None:
+    """Expose ``path`` as the external table ``db.name``, idempotently.
+
+    With a schema the table keeps declared types (partition columns such as
+    ``_batch_date`` stay strings); partitions present on storage are
+    discovered.  When the table exists but points elsewhere it is re-pointed,
+    which swaps what readers see in one catalog operation."""
+    loc = f" LOCATION '{db_location}'" if db_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`{loc}")
+    full = f"`{db}`.`{name}`"
+    if spark.catalog.tableExists(f"{db}.{name}"):
+        current = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()
+                   if r["col_name"] == "Location"]
+        if current and current[0]["data_type"].rstrip("/") != _qualified(path):
+            spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
+    else:
+        cols = f"({_ddl(schema)})" if schema is not None else ""
+        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by and schema is not None else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {full} {cols} USING PARQUET{parts} LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {full}")
+
+
+def _qualified(path: str) -> str:
+    p = path.rstrip("/")
+    return p if "://" in p or p.startswith("file:") else "file:" + p
