@@ -206,3 +206,25 @@ def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
 
 def channel_mart_rows(silver: DataFrame) -> DataFrame:
     return channel_mart(silver)
+
+
+def merge_changes(target: DataFrame, source: DataFrame) -> DataFrame:
+    """What merging ``source`` into ``target`` changes, per source batch date:
+    inserts, matches, and matches whose view count goes down or up or whose
+    counters stay the same.  A key matching several target rows is compared
+    with its highest-view row."""
+    keys = ["video_id", DAY]
+    src = source.where(F.col("video_id").isNotNull()).select(
+        *keys, "view_count", "like_count", "comment_count")
+    tgt = keep_best(_with_id(target).select(*keys, "view_count", "like_count", "comment_count"), keys=keys)
+    t = tgt.select(*keys, *[F.col(c).alias(f"t_{c}") for c in ("view_count", "like_count", "comment_count")])
+    j = src.join(t, keys, "left")
+    matched = F.col("t_view_count").isNotNull()
+    same = ((F.col("view_count") == F.col("t_view_count")) & (F.col("like_count") == F.col("t_like_count"))
+            & (F.col("comment_count") == F.col("t_comment_count")))
+    return j.groupBy(F.col(DAY).alias("batch_date")).agg(
+        F.count("*").alias("source_rows"), F.count_if(~matched).alias("inserted"),
+        F.count_if(matched).alias("matched"),
+        F.count_if(matched & (F.col("view_count") < F.col("t_view_count"))).alias("views_lowered"),
+        F.count_if(matched & (F.col("view_count") > F.col("t_view_count"))).alias("views_raised"),
+        F.count_if(matched & same).alias("unchanged_counts"))

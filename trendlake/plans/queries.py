@@ -287,3 +287,45 @@ def compaction_candidates(spark, root, now=DEFAULT_NOW, small_bytes=SMALL_FILE_B
 def compaction_plan(spark, root, now=DEFAULT_NOW, small_bytes=SMALL_FILE_BYTES,
                     target_bytes=TARGET_FILE_BYTES):
     return storage.compaction_bins(_files(spark, root), now, small_bytes, target_bytes)
+
+
+# Incremental mart, layer counts and forecasts
+
+BEFORE = dt.datetime(2025, 1, 14, 6, 0, 0)
+
+
+def gold_daily_summary_incremental(spark, root, now=DEFAULT_NOW, before=BEFORE):
+    from trendlake.plans.incremental import refreshed_daily_mart
+    snaps = _snap(spark, root)
+    return refreshed_daily_mart(marts.daily_mart(snaps, before), snaps,
+                                silver.silver_transform(_landing(spark, root), now), now)
+
+
+def layer_row_counts(spark, root):
+    landing = _landing(spark, root)
+    snaps = _snap(spark, root)
+    # Bronze holds one row per landed file with a non-empty body.
+    return snapshots.layer_counts({"bronze": landing.where("body != ''"), "silver": snaps,
+                                   "gold_channels": marts.channel_mart(snaps)})
+
+
+def view_count_forecast(spark, root, now=DEFAULT_NOW):
+    from trendlake.operators import forecast
+    series = forecast.video_series(_snap(spark, root), silver.silver_transform(_landing(spark, root), now))
+    model = forecast.fit_growth(forecast.growth_pairs(series))
+    return forecast.forecast_views(series, model)
+
+
+def trend_exit_prediction(spark, root):
+    from trendlake.operators import forecast
+    ex = forecast.exit_examples(_snap(spark, root))
+    return forecast.predict_exit(ex, forecast.fit_exit(ex))
+
+
+def capacity_forecast(spark, root):
+    from trendlake.operators import forecast
+    return forecast.capacity_trend(_metrics(spark, root))
+
+
+def merge_change_report(spark, root, now=DEFAULT_NOW):
+    return snapshots.merge_changes(_snap(spark, root), silver.silver_transform(_landing(spark, root), now))

@@ -1,0 +1,41 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test
+them: each file in ``operators/sql`` computes one job's result over the
+feed tables registered as views under their own names."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).resolve().parent.parent / "operators" / "sql"
+
+# Job name -> file computing the same result.
+REFERENCE_FILES = {
+    "gold_top_channels": "channel_mart.sql",
+    "gold_trending_monthly": "monthly_mart.sql",
+    "gold_category_stats": "category_mart.sql",
+    "gold_daily_summary": "daily_mart.sql",
+    "latest_batch_summary": "latest_batch.sql",
+    "layer_row_counts": "layer_counts.sql",
+    "category_daily_share": "category_share.sql",
+    "channel_title_history": "title_history.sql",
+    "trending_streaks": "trending_streaks.sql",
+    "snapshot_day_diff": "day_diff.sql",
+    "channel_rolling_7day_reach": "rolling_reach.sql",
+    "alert_run_failed": "alert_run_failed.sql",
+    "alert_run_succeeded": "alert_run_succeeded.sql",
+    "alert_activity_failed": "alert_activity_failed.sql",
+    "alert_capacity": "alert_capacity.sql",
+    "capacity_daily_peak": "capacity_daily.sql",
+    "late_sample_report": "late_samples.sql",
+    "metric_duplicate_report": "duplicate_report.sql",
+    "retention_candidates": "retention.sql",
+    "storage_by_table": "by_table.sql",
+    "compaction_candidates": "fragmented_partitions.sql",
+    "run_duration_stats": "duration_stats.sql",
+    "stuck_runs": "stuck.sql",
+    "freshness_sla": "freshness.sql",
+}
+
+
+def reference_sql(name: str) -> str:
+    return (SQL_DIR / REFERENCE_FILES[name]).read_text()
