@@ -1,0 +1,17 @@
+"""Jobs compared with reference SQL (DuckDB) over the feed tables."""
+
+import pytest
+
+from compare import duck, same_rows
+from trendlake.plans import queries as q
+from trendlake.plans.reference import REFERENCE_FILES, reference_sql
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(REFERENCE_FILES))
+def test_matches_reference(spark, data_dir, scale, name):
+    folder = f"{data_dir}/{scale}"
+    got = [tuple(r) for r in getattr(q, name)(spark, folder).collect()]
+    expected = duck(folder).execute(reference_sql(name)).fetchall()
+    ok, msg = same_rows(got, expected)
+    assert ok, msg

@@ -56,16 +56,16 @@ def as_timestamp(now):
 def keep_best(df: DataFrame, keys=tuple(SILVER_KEYS), order_by: str = "view_count") -> DataFrame:
     """One row per key: the one with the highest ``order_by``, returned whole.
 
-    Rows with a null key part form their own group.  Ties are broken on the
-    remaining columns so the winner does not depend on input order, and exact
-    repeats collapse.  The rank filter sits directly on the window, which lets
-    Spark insert a partial per-partition limit (WindowGroupLimit) before the
-    shuffle: a key with very many rows is cut down map-side.
+    Rows with a null key part form their own group.  Ties are broken by a
+    64-bit hash of the whole row, so the winner depends on row content, not
+    on input order, and exact repeats (equal hashes) collapse.  The rank
+    filter sits directly on the window, which lets Spark insert a partial
+    per-partition limit (WindowGroupLimit) before the shuffle: a key with
+    very many rows is cut down map-side.
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys and c != order_by]
-    w = Window.partitionBy(*keys).orderBy(F.col(order_by).desc_nulls_last(),
-                                          *[F.col(c).asc_nulls_first() for c in rest])
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    w = Window.partitionBy(*keys).orderBy(F.col(order_by).desc_nulls_last(), row_hash)
     return (df.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1).drop("_rn"))
 

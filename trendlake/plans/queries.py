@@ -17,7 +17,7 @@ from trendlake.operators import (
     alerts, approx, jobs, landing_reports, marts, silver, snapshots, storage,
 )
 from trendlake.session import configure
-from trendlake.sources.tables import feed_table
+from trendlake.sources.tables import feed_table, spread
 
 # Run time stamped on rebuilt tables, and the "as of" time of reports, when a
 # job is run without one: the morning after the last landed day.
@@ -34,7 +34,8 @@ def _snap(spark, root):
 
 
 def _landing(spark, root):
-    return _t(spark, root, "landing_files")
+    # Bodies are parsed per row: make sure the parse runs on every core.
+    return spread(_t(spark, root, "landing_files"))
 
 
 def _metrics(spark, root):

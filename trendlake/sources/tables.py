@@ -133,3 +133,14 @@ def register(spark: SparkSession, db: str, name: str, path: str, schema: T.Struc
 def _qualified(path: str) -> str:
     p = path.rstrip("/")
     return p if "://" in p or p.startswith("file:") else "file:" + p
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has
+    cores (a few large files) before CPU-heavy per-row work such as JSON
+    parsing.  A scan that is already wide is returned unchanged, so large
+    inputs pay no extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
