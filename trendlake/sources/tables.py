@@ -119,9 +119,14 @@ def register(spark: SparkSession, db: str, name: str, path: str, schema: T.Struc
     if spark.catalog.tableExists(f"{db}.{name}"):
         current = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()
                    if r["col_name"] == "Location"]
-        if current and current[0]["data_type"].rstrip("/") != _qualified(path):
+        moved = current and current[0]["data_type"].rstrip("/") != _qualified(path)
+        if moved and partition_by:
+            # Partition entries keep their old locations across SET LOCATION,
+            # so an external partitioned table is re-created (metadata only).
+            spark.sql(f"DROP TABLE {full}")
+        elif moved:
             spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
-    else:
+    if not spark.catalog.tableExists(f"{db}.{name}"):
         cols = f"({_ddl(schema)})" if schema is not None else ""
         parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by and schema is not None else ""
         spark.sql(f"CREATE TABLE IF NOT EXISTS {full} {cols} USING PARQUET{parts} LOCATION '{path}'")
