@@ -98,6 +98,7 @@ def day_diff(silver: DataFrame) -> DataFrame:
     """
     pairs = _with_id(silver).select("video_id", DAY).distinct()
     days = pairs.groupBy(DAY).agg(F.count("*").alias("n"))
+    # One row per calendar day: the global ordering window stays small.
     days = days.withColumn("previous_batch_date", F.lag(DAY).over(Window.orderBy(DAY)))
     prev_of = days.select(DAY, "previous_batch_date")
     stayed = (pairs.join(F.broadcast(prev_of), DAY)

@@ -46,6 +46,3 @@ class Lake:
         """A mart is written to a new version folder, then the catalog table
         is re-pointed to it."""
         return f"{self.root}/gold/{name}/v={version}"
-
-    def version_of(self, name: str, version: str) -> str:
-        return f"{self.root}/{name}/v={version}"

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,9 +159,18 @@ def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def merge_landed(spark: SparkSession, lake: Lake, silver_source: DataFrame) -> int:
-    """Quarantine null ids, then upsert the rest into the snapshot table."""
-    good, nulls = split_null_ids(silver_source)
-    return upsert_table(spark, lake, good, nulls)
+    """Quarantine null ids, then upsert the rest into the snapshot table.
+
+    The source (one batch of typed rows) is read by the quarantine write, the
+    key check, the touched-partition scan and the staged write; it is kept
+    in executor memory (spilling to disk) for the merge and recomputed from
+    its lineage if an executor is lost."""
+    source = silver_source.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, nulls = split_null_ids(source)
+        return upsert_table(spark, lake, good, nulls)
+    finally:
+        source.unpersist()
 
 
 # Gold
