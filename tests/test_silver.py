@@ -71,13 +71,14 @@ def test_broken_documents_yield_no_rows_and_are_reported(spark):
     lf = landing(spark, [("t.json", "2024-03-06", truncated), ("e.json", "2024-03-06", ""),
                          ("w.json", "2024-03-06", "  \n"), ("n.json", "2024-03-06", "[1, 2]"),
                          ("x.json", "2024-03-06", json.dumps({"error": {"code": 403, "message": "quota"}})),
-                         ("z.json", "2024-03-06", body()), ("ok.json", "2024-03-06", body(item("v9", views="1")))])
-    assert [r["video_id"] for r in silver_transform(lf, NOW).collect()] == ["v9"]
+                         ("z.json", "2024-03-06", body()), ("ok.json", "2024-03-06", body(item("v9", views="1"))),
+                         ("both.json", "2024-03-06", body(item("v8", views="2"), error={"code": 500}))])
+    assert sorted(r["video_id"] for r in silver_transform(lf, NOW).collect()) == ["v8", "v9"]
     reasons = {r["file_path"]: r["reason"] for r in corrupt_documents(lf).collect()}
     assert reasons == {"t.json": "malformed", "e.json": "empty", "w.json": "empty", "n.json": "not_object",
                        "x.json": "api_error", "z.json": "no_items"}
     counts = stage_counts(lf).first()
-    assert (counts["raw_files"], counts["bronze_rows"], counts["exploded_items"], counts["deduplicated_rows"]) == (7, 6, 1, 1)
+    assert (counts["raw_files"], counts["bronze_rows"], counts["exploded_items"], counts["deduplicated_rows"]) == (8, 7, 2, 2)
 
 
 def test_null_ids_form_one_group_per_day(spark):

@@ -47,7 +47,9 @@ def no_item_reason(body: Column, doc: Column) -> Column:
     """Why a document yields no item: 'empty', 'malformed', 'not_object',
     'api_error' or 'no_items'; null when it has at least one item."""
     has_error_key = F.array_contains(F.json_object_keys(body), F.lit("error"))
-    return (F.when(strip_white(F.coalesce(body, F.lit(""))) == "", F.lit("empty"))
+    has_items = is_object(doc) & (F.coalesce(F.size(doc["items"]), F.lit(-1)) > 0)
+    return (F.when(has_items, F.lit(None).cast("string"))
+            .when(strip_white(F.coalesce(body, F.lit(""))) == "", F.lit("empty"))
             .when(~is_object(doc) & ~is_json_value(body), F.lit("malformed"))
             .when(~is_object(doc), F.lit("not_object"))
             .when(has_error_key, F.lit("api_error"))
