@@ -34,6 +34,17 @@ REFERENCE_FILES = {
     "run_duration_stats": "duration_stats.sql",
     "stuck_runs": "stuck.sql",
     "freshness_sla": "freshness.sql",
+    "region_reach": "landed_items_region_reach.sql",
+    "duplicate_observation_report": "landed_duplicates.sql",
+    "stage_row_counts": "landed_stage_counts.sql",
+    "bronze_not_empty_check": "landed_not_empty.sql",
+    "counter_parse_failures": "landed_counter_failures.sql",
+    "corrupt_document_report": "landed_corrupt_documents.sql",
+    "job_run_board": "job_run_board.sql",
+    "storage_growth_daily": "storage_growth.sql",
+    "daily_health_check": "daily_health.sql",
+    "mart_consistency_check": "mart_consistency.sql",
+    "task_timeout_breaches": "timeout_breaches.sql",
 }
 
 
