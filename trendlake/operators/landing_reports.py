@@ -76,8 +76,11 @@ def region_reach(landing: DataFrame) -> DataFrame:
                          keep=("file_path", "batch_date", "region"))
     ids = items.where(F.col("item.id").isNotNull()).select(
         F.col("item.id").alias("video_id"), "batch_date", "region", "file_path")
-    return ids.groupBy("video_id", "batch_date").agg(
-        F.count_distinct("region").alias("regions"), F.count_distinct("file_path").alias("files"),
+    # Collapse repeated listings first: one row per (video, day, file); a
+    # file belongs to one region, so files are then plain counts.
+    listed = ids.groupBy("video_id", "batch_date", "file_path", "region").agg()
+    return listed.groupBy("video_id", "batch_date").agg(
+        F.count_distinct("region").alias("regions"), F.count(F.lit(1)).alias("files"),
         F.min("region").alias("first_region"))
 
 
