@@ -78,7 +78,7 @@ def region_reach(landing: DataFrame) -> DataFrame:
         F.col("item.id").alias("video_id"), "batch_date", "region", "file_path")
     # Collapse repeated listings first: one row per (video, day, file); a
     # file belongs to one region, so files are then plain counts.
-    listed = ids.groupBy("video_id", "batch_date", "file_path", "region").agg()
+    listed = ids.distinct()
     return listed.groupBy("video_id", "batch_date").agg(
         F.count_distinct("region").alias("regions"), F.count(F.lit(1)).alias("files"),
         F.min("region").alias("first_region"))
