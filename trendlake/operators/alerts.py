@@ -63,17 +63,48 @@ def threshold_alerts(metrics: DataFrame, rule: AlertRule, dedupe: bool = True) -
                       F.lit(rule.severity).cast("int").alias("severity"))
 
 
+def _seconds(text: str) -> int:
+    units = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+    n, unit = text.split()
+    return int(n) * units[unit.lower().rstrip("s")]
+
+
 def all_alerts(metrics: DataFrame) -> DataFrame:
-    """Firing windows of every rule, labelled with the rule name.  Samples are
-    de-duplicated once for all rules."""
-    names = [r.metric for r in RULES.values()]
-    samples = distinct_samples(metrics.where(F.col("metric").isin(names) & F.col("value").isNotNull()))
-    parts = [threshold_alerts(samples, r, dedupe=False).withColumn("rule", F.lit(r.name))
-             for r in RULES.values()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("rule", *ALERT_COLUMNS)
+    """Firing windows of every rule, labelled with the rule name.
+
+    One pass for all rules: samples are de-duplicated once, each sample is
+    expanded to the sliding windows of its own rule (window starts are
+    multiples of the rule's slide since the epoch, as with ``window``), and
+    one aggregation keyed by (rule, resource, window) serves every rule.
+    The threshold filter reads aggregate outputs, so it stays above the
+    aggregation."""
+    rules = list(RULES.values())
+    samples = distinct_samples(metrics.where(F.col("metric").isin([r.metric for r in rules])
+                                             & F.col("value").isNotNull()))
+
+    def per_rule(attr):
+        expr = None
+        for r in rules:
+            expr = (F.when(F.col("metric") == r.metric, F.lit(attr(r))) if expr is None
+                    else expr.when(F.col("metric") == r.metric, F.lit(attr(r))))
+        return expr
+
+    size, slide = per_rule(lambda r: _seconds(r.window)), per_rule(lambda r: _seconds(r.slide))
+    t = F.unix_seconds("ts")
+    last = t - F.pmod(t, slide)
+    starts = F.transform(F.sequence(F.lit(0), F.floor(size / slide).cast("int") - 1), lambda i: last - i * slide)
+    expanded = samples.select("metric", "resource_id", "value", size.alias("_size"),
+                              F.explode(starts).alias("_s"))
+    g = expanded.groupBy("metric", "resource_id", "_s", "_size").agg(
+        F.sum("value").alias("_sum"), F.avg("value").alias("_avg"))
+    is_sum = per_rule(lambda r: r.agg == "sum")
+    value = F.when(is_sum, F.col("_sum")).otherwise(F.col("_avg"))
+    return (g.select(per_rule(lambda r: r.name).alias("rule"), "resource_id",
+                     F.timestamp_seconds("_s").alias("window_start"),
+                     F.timestamp_seconds(F.col("_s") + F.col("_size")).alias("window_end"),
+                     value.alias("value"), per_rule(lambda r: r.severity).cast("int").alias("severity"),
+                     per_rule(lambda r: r.threshold).alias("_thr"))
+            .where(F.col("value") > F.col("_thr")).drop("_thr"))
 
 
 def incidents(alerts: DataFrame) -> DataFrame:

@@ -64,8 +64,11 @@ def latest_snapshot(silver: DataFrame) -> DataFrame:
 
 def view_gain(silver: DataFrame) -> DataFrame:
     """Counter gains between a video's consecutive observation days."""
-    best = keep_best(_with_id(silver)).select("video_id", DAY, "view_count", "like_count",
-                                              "comment_count")
+    # Hash-partitioning on the video alone satisfies both the per-(video, day)
+    # de-duplication and the per-video window: one shuffle instead of two.
+    # A video's rows are bounded by the days it trends.
+    best = keep_best(_with_id(silver).repartition("video_id")).select(
+        "video_id", DAY, "view_count", "like_count", "comment_count")
     w = Window.partitionBy("video_id").orderBy(DAY)
     prev = {c: F.lag(c).over(w) for c in (DAY, "view_count", "like_count", "comment_count")}
     return (best.select("video_id", DAY, prev[DAY].alias("previous_batch_date"),
@@ -80,7 +83,8 @@ def view_gain(silver: DataFrame) -> DataFrame:
 
 def trending_streaks(silver: DataFrame) -> DataFrame:
     """Maximal runs of consecutive observation days per video."""
-    days = (_with_id(silver).groupBy("video_id", DAY).agg(F.max("view_count").alias("views"))
+    days = (_with_id(silver).repartition("video_id").groupBy("video_id", DAY)
+            .agg(F.max("view_count").alias("views"))
             .withColumn("_d", F.datediff(F.to_date(DAY), F.lit("1970-01-01").cast("date"))))
     w = Window.partitionBy("video_id").orderBy("_d")
     runs = days.withColumn("_g", F.col("_d") - F.row_number().over(w))
