@@ -97,9 +97,10 @@ def exit_examples(snapshots: DataFrame) -> DataFrame:
             .select("video_id", DAY, "_d", "streak", "streak_bucket", "rank_bucket", "exited"))
 
 
-def fit_exit(examples: DataFrame, prior: float = 2.0) -> DataFrame:
+def fit_exit(examples: DataFrame, prior: float = 50.0) -> DataFrame:
     """Smoothed exit rate per (streak bucket, rank bucket): (exits + prior *
-    base rate) / (n + prior)."""
+    base rate) / (n + prior).  The prior shrinks sparse buckets toward the
+    overall rate, so buckets without real signal predict the base rate."""
     labelled = examples.where(F.col("exited").isNotNull())
     base = labelled.agg(F.avg(F.col("exited").cast("double")).alias("base")).withColumn("_k", F.lit(0))
     g = labelled.groupBy("streak_bucket", "rank_bucket").agg(

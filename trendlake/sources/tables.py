@@ -55,10 +55,18 @@ def read_batch(spark: SparkSession, path: str, day: str, day_col: str = "_batch_
     return spark.read.parquet(path).where(F.col(day_col) == F.lit(day))
 
 
+def rebalanced(df: DataFrame, partition_by) -> DataFrame:
+    """Rows grouped by the table's partition columns before a partitioned
+    write, so each partition is written as a few files rather than one file
+    per upstream task; AQE splits a skewed partition over several writers
+    and merges small ones (the ``rebalance`` hint)."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def append(df: DataFrame, path: str, partition_by=()) -> None:
     """Append rows; new columns become part of the table (read with
     ``merge_schema``), older files read them as null."""
-    w = df.write.mode("append")
+    w = rebalanced(df, partition_by).write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -66,7 +74,7 @@ def append(df: DataFrame, path: str, partition_by=()) -> None:
 
 def write_new(df: DataFrame, path: str, partition_by=(), max_records_per_file: int | None = None) -> None:
     """Write a complete table into a folder that does not exist yet."""
-    w = df.write.mode("errorifexists")
+    w = (df if max_records_per_file else rebalanced(df, partition_by)).write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     if max_records_per_file:
@@ -77,14 +85,14 @@ def write_new(df: DataFrame, path: str, partition_by=(), max_records_per_file: i
 def replace_partitions(df: DataFrame, path: str, partition_by) -> None:
     """Replace only the partitions that ``df`` has rows for (dynamic
     partition overwrite); Spark swaps each partition folder at job commit."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
 def overwrite(df: DataFrame, path: str, partition_by=()) -> None:
     """Replace the whole table at ``path`` with ``df`` (which must not read
     from ``path``)."""
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    w = rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
