@@ -10,6 +10,7 @@ a schema inferred from that day's documents.
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -96,18 +97,39 @@ def read_day_files(spark: SparkSession, root: str, days) -> DataFrame:
                       F.col("value").alias("body"))
 
 
-def infer_day_schema(spark: SparkSession, root: str, days) -> T.StructType:
-    """Schema inferred from all documents of the given days (Spark's
-    multi-line JSON inference, run on the executors).  Struct fields come out
-    sorted by name."""
-    days = [days] if isinstance(days, str) else list(days)
-    inferred = (spark.read.option("multiLine", "true").option("mode", "PERMISSIVE")
-                .option("allowSingleQuotes", "false").option("allowNonNumericNumbers", "false")
-                .json([day_folder(root, d) for d in days]).schema)
-    fields = [f for f in inferred.fields if f.name != CORRUPT]
+def _json_inference_types(ddl: str) -> str:
+    """Variant schema DDL rewritten to the types JSON inference gives:
+    objects are structs, non-integral numbers doubles, and null-only or
+    mixed-type values strings."""
+    ddl = re.sub(r"\bOBJECT<", "STRUCT<", ddl)
+    ddl = re.sub(r"\bDECIMAL\(\s*\d+\s*,\s*\d+\s*\)", "DOUBLE", ddl)
+    ddl = re.sub(r"\b(VOID|VARIANT)\b", "STRING", ddl)
+    return ddl
+
+
+def infer_document_schema(files: DataFrame, body: str = "body") -> T.StructType:
+    """Schema of all JSON object documents in ``files``, merged, with struct
+    fields sorted by name, plus ``_corrupt_record``.
+
+    Each body is parsed to a VARIANT and ``schema_of_variant_agg`` merges
+    the per-document schemas in one distributed aggregation (a small schema
+    per task is all that is shuffled).  Bodies that are not JSON objects do
+    not take part."""
+    objects = files.where(F.col(body).rlike(r"^\s*\{"))
+    ddl = objects.agg(F.expr(f"schema_of_variant_agg(try_parse_json(`{body}`))")).first()[0]
+    fields = []
+    if ddl:
+        parsed = T.DataType.fromDDL(_json_inference_types(ddl))
+        if isinstance(parsed, T.StructType):
+            fields = [f for f in parsed.fields if f.name != CORRUPT]
     return T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
 
 
+def infer_day_schema(spark: SparkSession, root: str, days) -> T.StructType:
+    """Schema inferred from all documents of the given day folders."""
+    return infer_document_schema(read_day_files(spark, root, days))
+
+
 def _field(schema: T.StructType, *path):
     node = schema
     for name in path:
@@ -169,5 +191,4 @@ def read_landing(spark: SparkSession, root: str, day: str, relative_to: str | No
 
 
 def _escape(text: str) -> str:
-    import re
     return re.escape(text)
