@@ -125,3 +125,18 @@ def test_zorder_narrows_file_ranges(spark):
 
 def test_landing_root_is_never_created_outside_scratch(scratch):
     assert not os.path.exists(f"{scratch}/nothing")
+
+
+def test_catalog_registration_is_idempotent(spark, scratch):
+    lake = Lake(scratch, db="catalog_test")
+    write_landing(_lf(spark), lake.landing).count()
+    runs.run_day(spark, lake, "2024-03-06", NOW, "api")
+    first = sorted(map(tuple, runs.catalog_counts(spark, lake).collect()))
+    tables = sorted(t.name for t in spark.catalog.listTables(lake.db))
+    m.build_gold(spark, lake, m.read_silver(spark, lake), NOW)
+    from trendlake.sources.tables import register
+    register(spark, lake.db, "silver_videos", lake.silver, SILVER_SCHEMA, m.SILVER_PARTITIONS)
+    again = sorted(map(tuple, runs.catalog_counts(spark, lake).collect()))
+    assert first == again
+    assert sorted(t.name for t in spark.catalog.listTables(lake.db)) == tables
+    assert dict(first)["silver_videos"] == m.read_silver(spark, lake).count()

@@ -21,6 +21,7 @@ from pyspark.errors import AnalysisException
 
 from trendlake.operators.documents import STRICT_JSON
 from trendlake.schemas import CORRUPT
+from trendlake.sources.tables import spread
 
 WRITE_RESULT = T.StructType([
     T.StructField("file_path", T.StringType()),
@@ -70,7 +71,7 @@ def write_landing(landing: DataFrame, root: str) -> DataFrame:
     body as its exact content; returns ``(file_path, batch_date, bytes)`` per
     file.  Rewriting the same input leaves the same files.  Lazy: the files
     are written when the result is evaluated."""
-    rows = landing.select("file_path", "batch_date", "body")
+    rows = spread(landing.select("file_path", "batch_date", "body"))
     return rows.mapInPandas(_write_batches(root.rstrip("/")), WRITE_RESULT)
 
 
