@@ -22,7 +22,7 @@ from trendlake.plans.lake import Lake
 from trendlake.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_KEYS, SILVER_SCHEMA
 from trendlake.sources.landing import infer_day_schema, read_day_files, scan_documents
 from trendlake.sources.tables import (
-    append, overwrite, path_exists, read_table, register, replace_partitions, write_new,
+    append, overwrite, path_exists, read_table, register, remove_own_folder, replace_partitions, write_new,
 )
 
 SILVER_PARTITIONS = ("published_year", "published_month")
@@ -130,18 +130,22 @@ def upsert_table(spark: SparkSession, lake: Lake, source: DataFrame, quarantined
     else:
         target = read_table(spark, lake.silver, SILVER_SCHEMA)
         src = source.select(*SILVER_COLUMNS)
-        replaced = target.join(src.select(*SILVER_KEYS), SILVER_KEYS, "left_semi")
-        touched = (src.select(*SILVER_PARTITIONS).unionByName(replaced.select(*SILVER_PARTITIONS))
-                   .distinct())
-        in_touched = target.join(touched, [target[c].eqNullSafe(touched[c]) for c in SILVER_PARTITIONS],
-                                 "left_semi")
+        # Days and publication months a merge touches are few (bounded by the
+        # calendar), so they are collected and used as plain filters: the
+        # day filter is pushed into the Parquet scan (row-group statistics)
+        # and the month filter prunes partition folders.
+        days = [r[0] for r in src.select("_batch_date").distinct().collect()]
+        candidates = target.where(F.col("_batch_date").isin(days))
+        replaced = candidates.join(src.select(*SILVER_KEYS), SILVER_KEYS, "left_semi")
+        touched = [tuple(r) for r in src.select(*SILVER_PARTITIONS).unionByName(
+            replaced.select(*SILVER_PARTITIONS)).distinct().collect()]
+        in_touched = target.where(_partition_filter(touched))
         new_parts = merge_rows(in_touched, src)
         staged = f"{lake.staging}/silver-{uuid.uuid4().hex[:12]}"
         write_new(new_parts, staged, SILVER_PARTITIONS)
         staged_df = read_table(spark, staged, SILVER_SCHEMA)
-        emptied = touched.join(staged_df.select(*SILVER_PARTITIONS).distinct(),
-                               [touched[c].eqNullSafe(staged_df[c]) for c in SILVER_PARTITIONS], "left_anti")
-        if emptied.isEmpty():
+        present = {tuple(r) for r in staged_df.select(*SILVER_PARTITIONS).distinct().collect()}
+        if set(touched) <= present:
             replace_partitions(staged_df, lake.silver, SILVER_PARTITIONS)
         else:
             # A partition lost all its rows: rebuild the whole table from a
@@ -149,11 +153,23 @@ def upsert_table(spark: SparkSession, lake: Lake, source: DataFrame, quarantined
             full = f"{lake.staging}/silver-full-{uuid.uuid4().hex[:12]}"
             write_new(merge_rows(target, src), full, SILVER_PARTITIONS)
             overwrite(read_table(spark, full, SILVER_SCHEMA), lake.silver, SILVER_PARTITIONS)
+            remove_own_folder(full)
+        # The staged copy was made by this run and is published now.
+        remove_own_folder(staged)
     register(spark, lake.db, "silver_videos", lake.silver, SILVER_SCHEMA, SILVER_PARTITIONS,
              lake.catalog_location)
     return read_silver(spark, lake).count()
 
 
+def _partition_filter(values) -> "F.Column":
+    """Rows whose (year, month) partition is one of ``values`` (nulls match)."""
+    cond = F.lit(False)
+    for year, month in values:
+        cond = cond | (F.col("published_year").eqNullSafe(F.lit(year).cast("int"))
+                       & F.col("published_month").eqNullSafe(F.lit(month).cast("int")))
+    return cond
+
+
 def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_table(spark, lake.silver, SILVER_SCHEMA)
 

@@ -157,3 +157,16 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def remove_own_folder(path: str) -> None:
+    """Delete a staging folder that the calling job created earlier in the
+    same run (never a table path passed in by a caller)."""
+    from pyarrow import fs
+    if "://" in path and not path.startswith("file:"):
+        filesystem, base = fs.FileSystem.from_uri(path)
+    else:
+        filesystem, base = fs.LocalFileSystem(), path.replace("file://", "").replace("file:", "")
+    info = filesystem.get_file_info(base)
+    if info.type == fs.FileType.Directory:
+        filesystem.delete_dir(base)
