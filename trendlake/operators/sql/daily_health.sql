@@ -7,6 +7,6 @@ runs AS (SELECT job_name, eff, parent_run_id, min(started_at) AS rs, max(ended_a
                 arg_max(state, (started_at, run_id)) AS last_task_state
          FROM r GROUP BY ALL)
 SELECT job_name, eff AS batch_date, count(*) AS attempts, bool_or(ok) AS succeeded,
-       arg_min(re, (rs, parent_run_id)) FILTER (WHERE ok) AS first_success_at,
+       arg_min(re, (rs, parent_run_id)) FILTER (WHERE ok) AT TIME ZONE 'UTC' AS first_success_at,
        arg_max(last_task_state, (rs, parent_run_id)) AS last_state
 FROM runs GROUP BY ALL

@@ -9,5 +9,6 @@ WITH g AS (SELECT parent_run_id, any_value(job_name) AS job_name, any_value(batc
                   CASE WHEN count(*) FILTER (WHERE ended_at IS NULL) = 0 THEN max(ended_at) END AS ended_at
            FROM job_runs GROUP BY parent_run_id)
 SELECT parent_run_id, job_name, batch_date, attempt, tasks,
-       CASE WHEN ok = 6 THEN 'SUCCESS' WHEN running THEN 'RUNNING' ELSE first_bad END AS state, started_at, ended_at
+       CASE WHEN ok = 6 THEN 'SUCCESS' WHEN running THEN 'RUNNING' ELSE first_bad END AS state,
+       started_at AT TIME ZONE 'UTC' AS started_at, ended_at AT TIME ZONE 'UTC' AS ended_at
 FROM g

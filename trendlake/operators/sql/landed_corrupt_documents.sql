@@ -9,4 +9,4 @@ r AS (SELECT *, CASE
         WHEN t <> 'OBJECT' THEN 'not_object'
         WHEN list_contains(json_keys(body::JSON), 'error') THEN 'api_error'
         ELSE 'no_items' END AS reason FROM d)
-SELECT file_path, batch_date, landed_at, reason, length(body)::BIGINT AS body_chars FROM r WHERE reason IS NOT NULL
+SELECT file_path, batch_date, landed_at AT TIME ZONE 'UTC' AS landed_at, reason, length(body)::BIGINT AS body_chars FROM r WHERE reason IS NOT NULL
