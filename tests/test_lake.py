@@ -140,3 +140,17 @@ def test_catalog_registration_is_idempotent(spark, scratch):
     assert first == again
     assert sorted(t.name for t in spark.catalog.listTables(lake.db)) == tables
     assert dict(first)["silver_videos"] == m.read_silver(spark, lake).count()
+
+
+def test_relayout_switches_readers_to_the_new_layout(spark, scratch):
+    lake = Lake(scratch, db="relayout_test")
+    src = silver_transform(_lf(spark), NOW)
+    m.merge_landed(spark, lake, src)
+    before = sorted(map(tuple, spark.table(f"{lake.db}.silver_videos").collect()), key=str)
+    out = mt.relayout_by_day(spark, m.read_silver(spark, lake), f"{scratch}/by_day", lake=lake)
+    table = spark.table(f"{lake.db}.silver_videos")
+    assert table.schema["_batch_date"].dataType.simpleString() == "string"
+    after = sorted(map(tuple, table.select(*SILVER_SCHEMA.fieldNames()).collect()), key=str)
+    assert after == sorted(map(tuple, out.collect()), key=str)
+    assert len(after) == len(before)
+    assert out.select("_metadata.file_path").where(~F.col("file_path").contains("_batch_date=")).isEmpty()
