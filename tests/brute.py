@@ -1,5 +1,5 @@
 """Plain-Python statements of what some jobs return, used as brute-force
-references on small tables."""
+checks on small tables."""
 
 import datetime as dt
 import json

@@ -1,6 +1,7 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test
-them: each file in ``operators/sql`` computes one job's result over the
-feed tables registered as views under their own names."""
+"""Expected results stated as SQL (DuckDB dialect), used to test some jobs.
+
+Each file in ``operators/sql`` computes one job's result over the feed
+tables registered as views under their own names."""
 
 from __future__ import annotations
 
@@ -9,7 +10,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).resolve().parent.parent / "operators" / "sql"
 
 # Job name -> file computing the same result.
-REFERENCE_FILES = {
+EXPECTED_SQL_FILES = {
     "gold_top_channels": "channel_mart.sql",
     "gold_trending_monthly": "monthly_mart.sql",
     "gold_category_stats": "category_mart.sql",
@@ -48,5 +49,5 @@ REFERENCE_FILES = {
 }
 
 
-def reference_sql(name: str) -> str:
-    return (SQL_DIR / REFERENCE_FILES[name]).read_text()
+def expected_sql(name: str) -> str:
+    return (SQL_DIR / EXPECTED_SQL_FILES[name]).read_text()
