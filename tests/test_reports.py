@@ -123,3 +123,26 @@ def test_view_forecast_beats_persistence(spark, data_dir):
     assert np.abs(pred - actual).mean() < np.abs(np.log1p(scored["view_count"]) - actual).mean()
 
 
+
+
+def test_capacity_forecast_finds_the_crossing(spark):
+    import datetime as dt
+    from trendlake.operators.forecast import capacity_trend
+    gib4 = 4294967296.0
+    start = dt.datetime(2024, 1, 1)
+    rows = []
+    # Made-up accounts: one rising 1 MB per hour from 4 GiB - 100 MB, one
+    # already above the level, one falling.
+    for h in range(48):
+        t = start + dt.timedelta(hours=h)
+        rows.append(("rising", "UsedCapacity", t, gib4 - 100e6 + 1e6 * h, "Bytes", t))
+        rows.append(("above", "UsedCapacity", t, gib4 + 5e6, "Bytes", t))
+        rows.append(("falling", "UsedCapacity", t, gib4 - 1e6 * h, "Bytes", t))
+    m = spark.createDataFrame(rows, "resource_id string, metric string, ts timestamp, value double, unit string, received_at timestamp")
+    got = {r["resource_id"]: r for r in capacity_trend(m).collect()}
+    rising = got["rising"]
+    assert abs(rising["slope_bytes_per_hour"] - 1e6) < 1e-3
+    # The 6-hour mean reaches 4 GiB when its midpoint does: 100 h + 3 h after start.
+    assert abs(rising["forecast_breach_at"] - (start + dt.timedelta(hours=103))) < dt.timedelta(minutes=1)
+    assert got["above"]["forecast_breach_at"] == got["above"]["last_sample_at"]
+    assert got["falling"]["forecast_breach_at"] is None

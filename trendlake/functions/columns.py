@@ -65,11 +65,6 @@ def region_of_path(col) -> Column:
     return F.regexp_extract(_c(col), r"trending_[^_/]*_([^/]*)_p[0-9]+_[^_/]*$", 1)
 
 
-def epoch_seconds(col) -> Column:
-    """Fractional seconds since the epoch of a timestamp."""
-    return F.unix_micros(_c(col)) / F.lit(1_000_000.0)
-
-
 def seconds_between(start, end) -> Column:
     """``end - start`` in fractional seconds (exact to the microsecond)."""
     return (F.unix_micros(_c(end)) - F.unix_micros(_c(start))) / F.lit(1_000_000.0)

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.operators.marts import channel_mart
 from trendlake.operators.silver import keep_best
 
 DAY = "_batch_date"
@@ -209,10 +208,6 @@ def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-def channel_mart_rows(silver: DataFrame) -> DataFrame:
-    return channel_mart(silver)
-
-
 def merge_changes(target: DataFrame, source: DataFrame) -> DataFrame:
     """What merging ``source`` into ``target`` changes, per source batch date:
     inserts, matches, and matches whose view count goes down or up or whose
