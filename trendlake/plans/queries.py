@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendlake.operators import (
     alerts, approx, jobs, landing_reports, marts, silver, snapshots, storage,
@@ -330,3 +331,86 @@ def capacity_forecast(spark, root):
 
 def merge_change_report(spark, root, now=DEFAULT_NOW):
     return snapshots.merge_changes(_snap(spark, root), silver.silver_transform(_landing(spark, root), now))
+
+
+# Single operators over the landed documents, for inspecting one step of the
+# pipeline on all landed files.
+
+def _typed(spark, root, now=DEFAULT_NOW):
+    from trendlake.operators.documents import landed_items
+    return silver.typed_items(landed_items(_landing(spark, root)), now)
+
+
+def exploded_items(spark, root):
+    """One row per item of every parseable document, with its file and day."""
+    from trendlake.operators.documents import landed_items
+    return landed_items(_landing(spark, root))
+
+
+def flattened_items(spark, root, now=DEFAULT_NOW):
+    """Every item typed and cleaned into snapshot columns, before de-duplication."""
+    return _typed(spark, root, now)
+
+
+def counter_casts(spark, root):
+    """Raw counter text next to the parsed 64-bit counters (0 when malformed)."""
+    from trendlake.functions.columns import parse_counter
+    items = exploded_items(spark, root)
+    cols = []
+    for raw, name in (("viewCount", "view_count"), ("likeCount", "like_count"), ("commentCount", "comment_count")):
+        c = F.col(f"item.statistics.{raw}")
+        cols += [c.alias(f"raw_{name}"), parse_counter(c).alias(name)]
+    return items.select("file_path", "batch_date", F.col("item.id").alias("video_id"), *cols)
+
+
+def timestamp_parsing(spark, root):
+    """Raw publication text next to the parsed UTC timestamp and its date parts."""
+    from trendlake.functions.columns import parse_utc, with_date_parts
+    items = exploded_items(spark, root).select(
+        "batch_date", F.col("item.id").alias("video_id"), F.col("item.snippet.publishedAt").alias("raw_published_at"),
+        parse_utc(F.col("item.snippet.publishedAt")).alias("published_at"))
+    return with_date_parts(items, "published_at")
+
+
+def engagement_rates(spark, root):
+    """Likes, views and likes per thousand views of every typed item."""
+    return _typed(spark, root).select("video_id", "_batch_date", "like_count", "view_count", "engagement_rate")
+
+
+def title_trimming(spark, root):
+    """Raw titles next to the titles with leading and trailing spaces removed."""
+    from trendlake.functions.columns import trim_spaces
+    items = exploded_items(spark, root)
+    return items.select("batch_date", F.col("item.id").alias("video_id"),
+                        F.col("item.snippet.title").alias("raw_title"),
+                        trim_spaces(F.col("item.snippet.title")).alias("video_title"),
+                        F.col("item.snippet.channelTitle").alias("raw_channel_title"),
+                        trim_spaces(F.col("item.snippet.channelTitle")).alias("channel_title"))
+
+
+def year_month_labels(spark, root):
+    """Every publication year and month of the snapshot table with its label."""
+    from trendlake.functions.columns import year_month
+    return (_snap(spark, root).select("published_year", "published_month").distinct()
+            .withColumn("year_month", year_month(F.col("published_year"), F.col("published_month"))))
+
+
+def documents_scan(spark, root):
+    """All landed documents flattened as the raw-zone scan gives them, corrupt
+    bodies kept in ``_corrupt_record``, schema inferred from all documents."""
+    from trendlake.sources.landing import infer_document_schema, scan_documents
+    landing = _landing(spark, root).select("file_path", "batch_date", "body")
+    return scan_documents(landing, infer_document_schema(landing))
+
+
+def lineage_stamped_documents(spark, root, now=DEFAULT_NOW, source="video_api"):
+    """Bronze rows of all landed documents: document columns plus lineage."""
+    from trendlake.plans.medallion import bronze_rows
+    return bronze_rows(documents_scan(spark, root), now, source)
+
+
+def snapshot_table(spark, root):
+    """The whole stored snapshot table, conformed to its declared schema."""
+    from trendlake.schemas import SILVER_SCHEMA
+    from trendlake.sources.tables import conform
+    return conform(_snap(spark, root), SILVER_SCHEMA)
