@@ -98,15 +98,28 @@ def overwrite(df: DataFrame, path: str, partition_by=()) -> None:
     w.parquet(path)
 
 
+def _filesystem(path: str):
+    """A pyarrow file system and the path on it (local paths and URIs)."""
+    from pyarrow import fs
+    if "://" in path and not path.startswith("file:"):
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), path.replace("file://", "").replace("file:", "")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists (a cheap listing through Spark's reader)."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as exc:  # missing path or empty folder
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
-            return False
-        raise
+    """Whether a table folder exists with data: Spark's ``_SUCCESS`` marker,
+    a data file or a partition folder at its top level.  Only the top level
+    is listed, so the check stays cheap on tables with many files."""
+    from pyarrow import fs
+    filesystem, base = _filesystem(path)
+    if filesystem.get_file_info(base).type != fs.FileType.Directory:
+        return False
+    for info in filesystem.get_file_info(fs.FileSelector(base, recursive=False)):
+        name = info.base_name
+        if name == "_SUCCESS" or name.endswith(".parquet") or (
+                info.type == fs.FileType.Directory and "=" in name and not name.startswith((".", "_"))):
+            return True
+    return False
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -163,10 +176,6 @@ def remove_own_folder(path: str) -> None:
     """Delete a staging folder that the calling job created earlier in the
     same run (never a table path passed in by a caller)."""
     from pyarrow import fs
-    if "://" in path and not path.startswith("file:"):
-        filesystem, base = fs.FileSystem.from_uri(path)
-    else:
-        filesystem, base = fs.LocalFileSystem(), path.replace("file://", "").replace("file:", "")
-    info = filesystem.get_file_info(base)
-    if info.type == fs.FileType.Directory:
+    filesystem, base = _filesystem(path)
+    if filesystem.get_file_info(base).type == fs.FileType.Directory:
         filesystem.delete_dir(base)
