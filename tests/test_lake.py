@@ -154,3 +154,15 @@ def test_relayout_switches_readers_to_the_new_layout(spark, scratch):
     assert after == sorted(map(tuple, out.collect()), key=str)
     assert len(after) == len(before)
     assert out.select("_metadata.file_path").where(~F.col("file_path").contains("_batch_date=")).isEmpty()
+
+
+def test_upsert_moving_all_rows_out_of_a_month(spark, scratch):
+    lake = Lake(scratch, db="move_test")
+    # Made-up documents: v1 first published in March, then corrected to April.
+    first = landing(spark, [("a.json", "2024-03-06", body(item("v1", published="2024-03-05T10:00:00Z")))])
+    m.merge_landed(spark, lake, silver_transform(first, NOW))
+    moved = landing(spark, [("a.json", "2024-03-06", body(item("v1", views="500", published="2024-04-01T10:00:00Z")))])
+    m.merge_landed(spark, lake, silver_transform(moved, NOW))
+    rows = m.read_silver(spark, lake).collect()
+    assert [(r["video_id"], r["published_month"], r["view_count"]) for r in rows] == [("v1", 4, 500)]
+    assert spark.table(f"{lake.db}.silver_videos").count() == 1

@@ -13,6 +13,7 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendlake.operators import marts
 from trendlake.operators.documents import items_from_json
@@ -145,15 +146,14 @@ def upsert_table(spark: SparkSession, lake: Lake, source: DataFrame, quarantined
         write_new(new_parts, staged, SILVER_PARTITIONS)
         staged_df = read_table(spark, staged, SILVER_SCHEMA)
         present = {tuple(r) for r in staged_df.select(*SILVER_PARTITIONS).distinct().collect()}
-        if set(touched) <= present:
-            replace_partitions(staged_df, lake.silver, SILVER_PARTITIONS)
-        else:
-            # A partition lost all its rows: rebuild the whole table from a
-            # staged copy so the emptied partition disappears.
-            full = f"{lake.staging}/silver-full-{uuid.uuid4().hex[:12]}"
-            write_new(merge_rows(target, src), full, SILVER_PARTITIONS)
-            overwrite(read_table(spark, full, SILVER_SCHEMA), lake.silver, SILVER_PARTITIONS)
-            remove_own_folder(full)
+        replace_partitions(staged_df, lake.silver, SILVER_PARTITIONS)
+        # A partition whose rows all moved elsewhere (corrected publication
+        # dates) gets no staged rows; its folder is overwritten with an
+        # empty file so it holds no rows either.
+        for values in set(touched) - present:
+            empty = spark.createDataFrame([], T.StructType(
+                [f for f in SILVER_SCHEMA.fields if f.name not in SILVER_PARTITIONS]))
+            overwrite(empty, f"{lake.silver}/{_partition_dir(values)}")
         # The staged copy was made by this run and is published now.
         remove_own_folder(staged)
     register(spark, lake.db, "silver_videos", lake.silver, SILVER_SCHEMA, SILVER_PARTITIONS,
@@ -161,6 +161,14 @@ def upsert_table(spark: SparkSession, lake: Lake, source: DataFrame, quarantined
     return read_silver(spark, lake).count()
 
 
+def _partition_dir(values) -> str:
+    """Folder of one (year, month) partition as Spark names it."""
+    parts = []
+    for name, v in zip(SILVER_PARTITIONS, values):
+        parts.append(f"{name}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}")
+    return "/".join(parts)
+
+
 def _partition_filter(values) -> "F.Column":
     """Rows whose (year, month) partition is one of ``values`` (nulls match)."""
     cond = F.lit(False)
