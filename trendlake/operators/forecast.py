@@ -84,10 +84,16 @@ def exit_examples(snapshots: DataFrame) -> DataFrame:
     w = Window.partitionBy("video_id").orderBy("_d")
     run_id = F.col("_d") - F.row_number().over(w)
     streak = F.row_number().over(Window.partitionBy("video_id", "_run").orderBy("_d"))
-    rank = F.percent_rank().over(Window.partitionBy(DAY).orderBy(F.col("views").desc()))
+    # Views decile of the day (0 = top tenth) from approximate per-day
+    # boundaries: one small row per day, broadcast, instead of ranking all
+    # of a day's videos in one task.
+    deciles = pairs.groupBy("_d").agg(
+        F.percentile_approx("views", [i / 10 for i in range(1, 10)], 1000).alias("_q"))
+    below = F.size(F.filter(F.col("_q"), lambda b: b < F.col("views")))
     days = pairs.select("_d").distinct()
     feats = (pairs.withColumn("_run", run_id).withColumn("streak", streak)
-             .withColumn("rank_bucket", F.floor(rank * 10).cast("int"))
+             .join(F.broadcast(deciles), "_d")
+             .withColumn("rank_bucket", (F.lit(9) - below).cast("int")).drop("_q")
              .withColumn("next_seen", F.lead("_d").over(w) == F.col("_d") + 1))
     # Day list is one row per calendar day: bounded, broadcast.
     has_next = F.broadcast(days.select((F.col("_d") - 1).alias("_d"), F.lit(True).alias("next_day_exists")))
