@@ -46,14 +46,17 @@ def configure(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """Folder that all executors can reach, taken from ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system (HDFS, object store).  Only
-    when the setting is absent -- a local test session -- a fresh temporary
-    folder is created and registered as the session's checkpoint folder.
+    On a cluster this must be a shared file system (HDFS, object store) and
+    a missing setting is an error.  Only in a local session without the
+    setting (tests) is a fresh temporary folder created and registered as
+    the session's checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="trendlake-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
