@@ -228,3 +228,29 @@ def merge_changes(target: DataFrame, source: DataFrame) -> DataFrame:
         F.count_if(matched & (F.col("view_count") < F.col("t_view_count"))).alias("views_lowered"),
         F.count_if(matched & (F.col("view_count") > F.col("t_view_count"))).alias("views_raised"),
         F.count_if(matched & same).alias("unchanged_counts"))
+
+
+def weekly_channel_churn(silver: DataFrame) -> DataFrame:
+    """Per ISO week (starting Monday) of observation: channels with at least
+    one trending snapshot, channels new since the previous week, and
+    channels of the previous week that no longer trend.  The previous week
+    is the calendar week before, whether or not it has rows.
+
+    One shuffle builds the distinct (channel, week) pairs; a second joins
+    them to themselves on the following week, so every channel's weeks
+    stay where the channel is."""
+    pairs = (silver.where(F.col("channel_id").isNotNull())
+             .select("channel_id", F.date_trunc("week", F.to_date(DAY)).cast("date").alias("week"))
+             .distinct())
+    nxt = pairs.select("channel_id", F.date_add("week", 7).alias("week"), F.lit(True).alias("was"))
+    both = pairs.withColumn("is", F.lit(True)).join(nxt, ["channel_id", "week"], "full")
+    weeks = pairs.select("week").distinct()
+    # Weeks are one row per calendar week: a bounded broadcast.
+    counted = (both.join(F.broadcast(weeks), "week")
+               .groupBy("week").agg(
+                   F.count_if(F.col("is")).alias("channels"),
+                   F.count_if(F.col("is") & F.col("was").isNull()).alias("new_channels"),
+                   F.count_if(F.col("was") & F.col("is").isNull()).alias("dropped_channels"),
+                   F.count_if(F.col("is") & F.col("was")).alias("returning_channels")))
+    return counted.select(F.date_format("week", "yyyy-MM-dd").alias("week_start"), "channels",
+                          "new_channels", "returning_channels", "dropped_channels")

@@ -46,6 +46,7 @@ EXPECTED_SQL_FILES = {
     "daily_health_check": "daily_health.sql",
     "mart_consistency_check": "mart_consistency.sql",
     "task_timeout_breaches": "timeout_breaches.sql",
+    "channel_weekly_churn": "weekly_channel_churn.sql",
 }
 
 

@@ -414,3 +414,7 @@ def snapshot_table(spark, root):
     from trendlake.schemas import SILVER_SCHEMA
     from trendlake.sources.tables import conform
     return conform(_snap(spark, root), SILVER_SCHEMA)
+
+
+def channel_weekly_churn(spark, root):
+    return snapshots.weekly_channel_churn(_snap(spark, root))
