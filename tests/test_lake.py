@@ -166,3 +166,18 @@ def test_upsert_moving_all_rows_out_of_a_month(spark, scratch):
     rows = m.read_silver(spark, lake).collect()
     assert [(r["video_id"], r["published_month"], r["view_count"]) for r in rows] == [("v1", 4, 500)]
     assert spark.table(f"{lake.db}.silver_videos").count() == 1
+
+
+def test_resume_replaces_a_partly_written_bronze_day(spark, scratch):
+    lake = Lake(scratch, db="resume_test")
+    write_landing(_lf(spark), lake.landing).count()
+    runs.backfill(spark, lake, ["2024-03-06"], NOW, "api")
+    # The interrupted attempt: the next day's bronze rows were written twice
+    # over (a partial and a retried append), but the day was never recorded.
+    part = m.bronze_rows(m._scan_days(spark, lake, ["2024-03-07"]), NOW, "api")
+    part.write.mode("append").partitionBy("_batch_date").parquet(lake.bronze)
+    part.write.mode("append").partitionBy("_batch_date").parquet(lake.bronze)
+    runs.backfill(spark, lake, ["2024-03-06", "2024-03-07"], NOW, "api")
+    per_day = {r["_batch_date"]: r["count"] for r in m.read_bronze(spark, lake).groupBy("_batch_date").count().collect()}
+    assert per_day == {"2024-03-06": 2, "2024-03-07": 1}
+    assert runs.completed_days(spark, lake) == {"2024-03-06", "2024-03-07"}
