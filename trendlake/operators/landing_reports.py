@@ -131,3 +131,25 @@ def approx_region_videos(landing: DataFrame, rsd: float = 0.005) -> DataFrame:
     est = items.groupBy("region").agg(F.approx_count_distinct(F.col("item.id"), rsd).alias("videos_est"))
     return files.join(est, "region", "left").select(
         "region", "files", F.coalesce("videos_est", F.lit(0)).cast("long").alias("videos_est"))
+
+
+def region_view_growth(landing: DataFrame, gains: DataFrame) -> DataFrame:
+    """Per region and landed day: videos the region's lists carried, how many
+    of them have a view gain from the snapshot history for that day, and
+    their mean and total daily view gain (gain divided by the days since the
+    previous observation).
+
+    ``gains`` is ``(video_id, _batch_date, days_between, view_gain)``.  Both
+    sides are keyed by (video, day), so the join is one shuffle of each side
+    on that key (or a broadcast when the runtime sizes allow)."""
+    items = landed_items(landing.withColumn("region", region_of_path(F.col("file_path"))),
+                         keep=("batch_date", "region"))
+    listed = (items.where(F.col("item.id").isNotNull())
+              .select(F.col("item.id").alias("video_id"), "batch_date", "region").distinct())
+    daily = gains.select("video_id", F.col("_batch_date").alias("batch_date"),
+                         (F.col("view_gain") / F.col("days_between")).alias("daily_gain"))
+    joined = listed.join(daily, ["video_id", "batch_date"], "left")
+    return joined.groupBy("region", "batch_date").agg(
+        F.count("*").alias("videos"), F.count("daily_gain").alias("videos_with_gain"),
+        F.avg("daily_gain").alias("mean_daily_view_gain"),
+        F.sum("daily_gain").alias("total_daily_view_gain"))

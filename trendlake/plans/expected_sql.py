@@ -47,6 +47,7 @@ EXPECTED_SQL_FILES = {
     "mart_consistency_check": "mart_consistency.sql",
     "task_timeout_breaches": "timeout_breaches.sql",
     "channel_weekly_churn": "weekly_channel_churn.sql",
+    "video_growth_by_region": "region_view_growth.sql",
 }
 
 

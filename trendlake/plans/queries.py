@@ -418,3 +418,8 @@ def snapshot_table(spark, root):
 
 def channel_weekly_churn(spark, root):
     return snapshots.weekly_channel_churn(_snap(spark, root))
+
+
+def video_growth_by_region(spark, root):
+    gains = snapshots.view_gain(_snap(spark, root))
+    return landing_reports.region_view_growth(_landing(spark, root), gains)
