@@ -398,15 +398,18 @@ def year_month_labels(spark, root):
 def documents_scan(spark, root):
     """All landed documents flattened as the raw-zone scan gives them, corrupt
     bodies kept in ``_corrupt_record``, schema inferred from all documents."""
-    from trendlake.sources.landing import infer_document_schema, scan_documents
+    from trendlake.sources.landing import infer_document_schema, scan_documents, with_document_columns
     landing = _landing(spark, root).select("file_path", "batch_date", "body")
-    return scan_documents(landing, infer_document_schema(landing))
+    return with_document_columns(scan_documents(landing, infer_document_schema(landing)),
+                                 keep=("file_path", "batch_date"))
 
 
 def lineage_stamped_documents(spark, root, now=DEFAULT_NOW, source="video_api"):
     """Bronze rows of all landed documents: document columns plus lineage."""
     from trendlake.plans.medallion import bronze_rows
-    return bronze_rows(documents_scan(spark, root), now, source)
+    from trendlake.schemas import BRONZE_SCHEMA
+    from trendlake.sources.tables import conform
+    return conform(bronze_rows(documents_scan(spark, root), now, source), BRONZE_SCHEMA)
 
 
 def snapshot_table(spark, root):

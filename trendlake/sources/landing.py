@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from trendlake.operators.documents import STRICT_JSON
-from trendlake.schemas import CORRUPT
+from trendlake.schemas import CORRUPT, DOCUMENT_COLUMNS
 from trendlake.sources.tables import spread
 
 WRITE_RESULT = T.StructType([
@@ -178,6 +178,14 @@ def scan_documents(files: DataFrame, schema: T.StructType) -> DataFrame:
             .select(*keep, *[e.alias(n) for n, e in cols.items()]))
 
 
+def with_document_columns(documents: DataFrame, keep=("file_path",)) -> DataFrame:
+    """The ``keep`` columns plus every declared document column in order; a
+    field no scanned document carried reads as null."""
+    have = set(documents.columns)
+    return documents.select(*[c for c in keep if c in have], *[
+        (F.col(n) if n in have else F.lit(None)).cast(t).alias(n) for n, t in DOCUMENT_COLUMNS])
+
+
 def read_landing(spark: SparkSession, root: str, day: str, relative_to: str | None = None) -> DataFrame:
     """Read one day's landed documents (see ``scan_documents``).
 
@@ -188,7 +196,7 @@ def read_landing(spark: SparkSession, root: str, day: str, relative_to: str | No
         base = relative_to.rstrip("/") + "/"
         files = files.withColumn("file_path", F.regexp_replace(
             F.col("file_path"), r"^(file:)?/*" + _escape(base.lstrip("/")), ""))
-    return scan_documents(files, infer_day_schema(spark, root, day)).drop("batch_date")
+    return with_document_columns(scan_documents(files, infer_day_schema(spark, root, day)))
 
 
 def _escape(text: str) -> str:
