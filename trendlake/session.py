@@ -23,10 +23,14 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "trendlake", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session configured for the feed jobs."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session configured for the feed jobs.  Pass
+    ``master=None`` when spark-submit or the cluster sets the master."""
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
+    builder = (builder.appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))

@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 
 from trendlake.operators.documents import STRICT_JSON
 from trendlake.schemas import CORRUPT, DOCUMENT_COLUMNS
-from trendlake.sources.tables import spread
+from trendlake.sources.tables import filesystem_of, spread
 
 WRITE_RESULT = T.StructType([
     T.StructField("file_path", T.StringType()),
@@ -34,16 +34,9 @@ class LandingFolderMissing(FileNotFoundError):
     """The landing folder of a requested day does not exist."""
 
 
-def _filesystem(root: str):
-    from pyarrow import fs
-    if "://" not in root:
-        return fs.LocalFileSystem(), root
-    return fs.FileSystem.from_uri(root)
-
-
 def _write_batches(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(root)
+        filesystem, base = filesystem_of(root)
         made = set()
         for pdf in batches:
             sizes = []

@@ -98,7 +98,7 @@ def overwrite(df: DataFrame, path: str, partition_by=()) -> None:
     w.parquet(path)
 
 
-def _filesystem(path: str):
+def filesystem_of(path: str):
     """A pyarrow file system and the path on it (local paths and URIs)."""
     from pyarrow import fs
     if "://" in path and not path.startswith("file:"):
@@ -111,7 +111,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     a data file or a partition folder at its top level.  Only the top level
     is listed, so the check stays cheap on tables with many files."""
     from pyarrow import fs
-    filesystem, base = _filesystem(path)
+    filesystem, base = filesystem_of(path)
     if filesystem.get_file_info(base).type != fs.FileType.Directory:
         return False
     for info in filesystem.get_file_info(fs.FileSelector(base, recursive=False)):
@@ -176,6 +176,6 @@ def remove_own_folder(path: str) -> None:
     """Delete a staging folder that the calling job created earlier in the
     same run (never a table path passed in by a caller)."""
     from pyarrow import fs
-    filesystem, base = _filesystem(path)
+    filesystem, base = filesystem_of(path)
     if filesystem.get_file_info(base).type == fs.FileType.Directory:
         filesystem.delete_dir(base)
