@@ -181,3 +181,13 @@ def test_resume_replaces_a_partly_written_bronze_day(spark, scratch):
     per_day = {r["_batch_date"]: r["count"] for r in m.read_bronze(spark, lake).groupBy("_batch_date").count().collect()}
     assert per_day == {"2024-03-06": 2, "2024-03-07": 1}
     assert runs.completed_days(spark, lake) == {"2024-03-06", "2024-03-07"}
+
+
+def test_document_schema_inference_keeps_awkward_keys(spark):
+    from trendlake.sources.landing import infer_document_schema
+    # Made-up documents with keys holding spaces, colons, dots and backticks.
+    docs = spark.createDataFrame([('{"a b": 1, "c:d": {"x.y": "s"}, "items": [{"id": "v"}]}',),
+                                  ('{"`q`": null}',), ("[1, 2]",), ("{broken",)], "body string")
+    schema = infer_document_schema(docs)
+    assert schema.fieldNames() == ["`q`", "a b", "c:d", "items", "_corrupt_record"]
+    assert schema["c:d"].dataType.fieldNames() == ["x.y"]

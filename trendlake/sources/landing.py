@@ -113,7 +113,12 @@ def infer_document_schema(files: DataFrame, body: str = "body") -> T.StructType:
     ddl = objects.agg(F.expr(f"schema_of_variant_agg(try_parse_json(`{body}`))")).first()[0]
     fields = []
     if ddl:
-        parsed = T.DataType.fromDDL(_json_inference_types(ddl))
+        try:
+            parsed = T.DataType.fromDDL(_json_inference_types(ddl))
+        except Exception:
+            # Keys the DDL form cannot carry: let Spark's JSON reader infer
+            # the schema from the same bodies instead.
+            parsed = files.sparkSession.read.json(objects.select(body).rdd.map(lambda r: r[0])).schema
         if isinstance(parsed, T.StructType):
             fields = [f for f in parsed.fields if f.name != CORRUPT]
     return T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
