@@ -146,3 +146,18 @@ def test_capacity_forecast_finds_the_crossing(spark):
     assert abs(rising["forecast_breach_at"] - (start + dt.timedelta(hours=103))) < dt.timedelta(minutes=1)
     assert got["above"]["forecast_breach_at"] == got["above"]["last_sample_at"]
     assert got["falling"]["forecast_breach_at"] is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_one_pass_marts_equal_separate_marts(spark, data_dir, scale):
+    import datetime as dt
+    from compare import same_rows
+    from trendlake.operators import marts
+    s = feed_table(spark, f"{data_dir}/{scale}", "video_snapshots")
+    now = dt.datetime(2025, 1, 15, 6)
+    one = marts.marts_from_groups(marts.mart_groups(s), now)
+    for name, build in marts.MART_BUILDERS.items():
+        expected = build(s, now)
+        ok, msg = same_rows([tuple(r) for r in one[name].select(*expected.columns).collect()],
+                            [tuple(r) for r in expected.collect()])
+        assert ok, (name, msg)

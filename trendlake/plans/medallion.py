@@ -200,7 +200,7 @@ def merge_landed(spark: SparkSession, lake: Lake, silver_source: DataFrame) -> i
 # Gold
 
 def build_gold(spark: SparkSession, lake: Lake, silver: DataFrame, now) -> DataFrame:
-    """Rebuild the four marts from the whole snapshot table.
+    """Rebuild the four marts from the whole snapshot table, read once.
 
     Each mart is written to a fresh version folder and the catalog table is
     then re-pointed to it, so readers switch from the old mart to the new
@@ -208,7 +208,13 @@ def build_gold(spark: SparkSession, lake: Lake, silver: DataFrame, now) -> DataF
     from observations of the writes themselves (no second pass)."""
     version = f"{uuid.uuid4().hex[:12]}"
     results = []
-    for name, mart in marts.all_marts(silver, now).items():
+    # One scan of the snapshot table feeds all four marts; the grouped rows
+    # (one per group, spilling to disk if needed) are kept while the four
+    # marts are written, and recomputed from lineage if an executor is lost.
+    groups = marts.mart_groups(silver).persist(StorageLevel.MEMORY_AND_DISK)
+    built = marts.marts_from_groups(groups, now)
+    for name in marts.MART_NAMES:
+        mart = built[name]
         obs = Observation(f"{name}_{version}")
         path = lake.gold(name, version)
         write_new(mart.observe(obs, F.count(F.lit(1)).alias("rows"),
@@ -216,6 +222,7 @@ def build_gold(spark: SparkSession, lake: Lake, silver: DataFrame, now) -> DataF
         register(spark, lake.db, name, path, db_location=lake.catalog_location)
         got = obs.get
         results.append((name, int(got["rows"]), int(got["total_views"])))
+    groups.unpersist()
     return spark.createDataFrame(results, "mart string, rows bigint, total_views bigint")
 
 
