@@ -29,20 +29,23 @@ def file_item_counts(landing: DataFrame) -> DataFrame:
 
 
 def stage_counts(landing: DataFrame) -> DataFrame:
-    """Rows after each ingest step per batch date."""
-    files = file_item_counts(landing).select(
-        "batch_date", "non_empty", F.greatest(F.col("n_items"), F.lit(0)).alias("n_items"))
-    per_day = files.groupBy("batch_date").agg(
-        F.count("*").alias("raw_files"), F.count_if("non_empty").alias("bronze_rows"),
-        F.sum("n_items").cast("long").alias("exploded_items"))
-    items = landed_items(landing, keep=("batch_date",))
-    dedup = items.groupBy("batch_date").agg(
-        (F.count_distinct(F.col("item.id"))
-         + F.max(F.col("item.id").isNull()).cast("long")).alias("deduplicated_rows"))
-    return (per_day.join(dedup, "batch_date", "left")
-            .select("batch_date", "raw_files", "bronze_rows", "exploded_items",
-                    F.col("exploded_items").alias("typed_rows"),
-                    F.coalesce("deduplicated_rows", F.lit(0)).cast("long").alias("deduplicated_rows")))
+    """Rows after each ingest step per batch date, from one parse of every
+    body: an outer explode keeps one row for a file without items, and a
+    file's first row carries the file-level counts."""
+    doc = parse_body(F.col("body"))
+    rows = landing.select("batch_date", (F.col("body") != "").alias("non_empty"),
+                          F.posexplode_outer(document_items(doc)).alias("pos", "item"))
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    is_item = F.col("pos").isNotNull()
+    item_id = F.when(is_item, F.col("item.id"))
+    out = rows.groupBy("batch_date").agg(
+        F.count_if(first).alias("raw_files"),
+        F.count_if(first & F.col("non_empty")).alias("bronze_rows"),
+        F.count_if(is_item).alias("exploded_items"),
+        (F.count_distinct(item_id)
+         + F.coalesce(F.max(is_item & F.col("item.id").isNull()).cast("long"), F.lit(0))).alias("deduplicated_rows"))
+    return out.select("batch_date", "raw_files", "bronze_rows", "exploded_items",
+                      F.col("exploded_items").alias("typed_rows"), "deduplicated_rows")
 
 
 def not_empty_check(landing: DataFrame) -> DataFrame:
