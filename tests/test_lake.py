@@ -191,3 +191,12 @@ def test_document_schema_inference_keeps_awkward_keys(spark):
     schema = infer_document_schema(docs)
     assert schema.fieldNames() == ["`q`", "a b", "c:d", "items", "_corrupt_record"]
     assert schema["c:d"].dataType.fieldNames() == ["x.y"]
+
+
+def test_command_line_lists_landed_days(spark, scratch):
+    from trendlake.__main__ import _days
+    lake = Lake(scratch)
+    write_landing(_lf(spark), lake.landing).count()
+    assert _days(lake, None, None) == ["2024-03-06", "2024-03-07"]
+    assert _days(lake, "2024-03-07", None) == ["2024-03-07"]
+    assert _days(lake, None, "2024-03-06") == ["2024-03-06"]
