@@ -127,13 +127,16 @@ def schema_drift(landing: DataFrame) -> DataFrame:
 
 def approx_region_videos(landing: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Per region: exact file count and a HyperLogLog estimate of distinct
-    video ids listed over all days."""
-    with_region = landing.withColumn("region", region_of_path(F.col("file_path")))
-    files = with_region.groupBy("region").agg(F.count("*").alias("files"))
-    items = landed_items(with_region, keep=("region",))
-    est = items.groupBy("region").agg(F.approx_count_distinct(F.col("item.id"), rsd).alias("videos_est"))
-    return files.join(est, "region", "left").select(
-        "region", "files", F.coalesce("videos_est", F.lit(0)).cast("long").alias("videos_est"))
+    video ids listed over all days, from one parse of every body (an outer
+    explode keeps one row for a file without items; its first row counts
+    the file)."""
+    doc = parse_body(F.col("body"))
+    rows = landing.select(region_of_path(F.col("file_path")).alias("region"),
+                          F.posexplode_outer(document_items(doc)).alias("pos", "item"))
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    return rows.groupBy("region").agg(
+        F.count_if(first).alias("files"),
+        F.approx_count_distinct(F.col("item.id"), rsd).cast("long").alias("videos_est"))
 
 
 def region_view_growth(landing: DataFrame, gains: DataFrame) -> DataFrame:
