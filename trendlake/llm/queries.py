@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from trendlake.llm import packing, token_files
+from trendlake.llm import chat, exact_dedup, packing, sharding, token_files
 from trendlake.llm.common import read_table
 from trendlake.session import scratch_path
 
@@ -26,3 +26,20 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, folder, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
         "sequence_id", "offset", "context", "step_group")
+
+
+def equal_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of equal texts and the document that stays."""
+    return exact_dedup.duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in eight shards of equal row counts, copies together."""
+    return sharding.shard_documents(read_table(spark, folder, "documents"), 8).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format all turns for training and digest what is read back from it."""
+    return chat.conversation_digests(chat.format_turns(turns))

@@ -38,6 +38,7 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_buffer(tokenizer)
         self._tokenizer.encode_special_tokens = True
+        self.size = self._tokenizer.get_vocab_size()
         self._mark = self._ids([_MARK])[0][0]
         self._capacity = capacity
         self._forget()
@@ -50,6 +51,9 @@ class WordEncoder:
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def decode(self, ids: list[np.ndarray]) -> list[str]:
+        return self._tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
+
     def _learn(self, words: list[str]) -> None:
         texts = [w if w[:1] == "\n" else " " + w for w in words]
         odd = [k for k, w in enumerate(words) if not w or _MARK in w or w == "\n"]
