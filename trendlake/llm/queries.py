@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from trendlake.llm import chat, exact_dedup, packing, sharding, token_files
+from trendlake.llm import chat, exact_dedup, packing, sharding, simhash, token_files
 from trendlake.llm.common import read_table
 from trendlake.session import scratch_path
 
@@ -43,3 +43,9 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Format all turns for training and digest what is read back from it."""
     return chat.conversation_digests(chat.format_turns(turns))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and near-duplicate component."""
+    groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"), words=4, distance=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
