@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from trendlake.llm import chat, exact_dedup, packing, sharding, simhash, token_files
-from trendlake.llm.common import read_table
+from trendlake.llm import chat, exact_dedup, language, packing, sharding, simhash, token_files, toxicity
+from trendlake.llm.common import fold, read_table
 from trendlake.session import scratch_path
 
 
@@ -49,3 +49,21 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate component."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"), words=4, distance=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents; every fifth is held out from the labels' fit."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").filter(fold(F.col("doc_id"), 5) != 0)
+    return toxicity.fit_toxicity(docs, labels).scored(docs).select(
+        "row.doc_id", (fold(F.col("row.doc_id"), 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of all documents; every fifth is held out from the fit."""
+    docs = read_table(spark, folder, "documents")
+    prototypes = language.learn_prototypes(docs.filter(fold(F.col("doc_id"), 5) != 0))
+    held_out = fold(F.col("doc_id"), 5) == 0
+    return docs.select("doc_id", held_out.alias("held_out"), language.predicted_language(prototypes).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
