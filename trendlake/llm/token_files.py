@@ -46,7 +46,8 @@ def train_dictionary(docs: DataFrame, tokenizer: bytes, documents: int = 1000, s
     rows = bounded_sample(docs.filter(F.length("text").between(1, longest)), F.col("doc_id"), documents)
     texts = [r.text for r in rows.select("text").toLocalIterator()]
     encoder = worker_encoder(tokenizer)
-    samples = [ids.astype(_width(tokenizer)).tobytes() for ids in encoder.encode(texts)]
+    width = _width(tokenizer)
+    samples = [ids.astype(width).tobytes() for ids in encoder.encode(texts)]
     try:
         return zstandard.train_dictionary(size, samples, k=256, d=8).as_bytes()
     except zstandard.ZstdError:  # too few samples
@@ -54,9 +55,8 @@ def train_dictionary(docs: DataFrame, tokenizer: bytes, documents: int = 1000, s
 
 
 def _width(tokenizer: bytes) -> str:
-    from tokenizers import Tokenizer
-
-    return "<u2" if Tokenizer.from_buffer(tokenizer).get_vocab_size() <= 1 << 16 else "<u4"
+    """The smallest type that holds every id and the end id."""
+    return "<u2" if worker_encoder(tokenizer).size <= 1 << 16 else "<u4"
 
 
 def _digest(dictionary: bytes) -> bytes:
