@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from trendlake.llm import chat, exact_dedup, language, packing, sharding, simhash, token_files, toxicity
+from trendlake.llm import chat, decontamination, exact_dedup, language, packing, sharding, simhash, token_files, toxicity
 from trendlake.llm.common import fold, read_table
 from trendlake.session import scratch_path
 
@@ -67,3 +67,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 5) == 0
     return docs.select("doc_id", held_out.alias("held_out"), language.predicted_language(prototypes).alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that repeats a benchmark item, with that item."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
