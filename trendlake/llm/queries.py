@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from trendlake.llm import chat, decontamination, exact_dedup, language, packing, sharding, simhash, token_files, toxicity
+from trendlake.llm import chat, decontamination, exact_dedup, language, language_model, packing, sharding, simhash, token_files, toxicity
 from trendlake.llm.common import fold, read_table
 from trendlake.session import scratch_path
 
@@ -72,3 +72,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that repeats a benchmark item, with that item."""
     return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents; every tenth is held out from the counts."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold(F.col("doc_id"), 10) == 0
+    return language_model.score_documents(docs.withColumn("learned", ~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
