@@ -41,9 +41,10 @@ def _open(folder: str) -> tuple[fs.FileSystem, str]:
 
 def train_dictionary(docs: DataFrame, tokenizer: bytes, documents: int = 1000, size: int = 32_768,
                      longest: int = 16_384) -> bytes:
-    """A dictionary for short documents, fitted on about ``documents`` of at
-    most ``longest`` characters.  Empty where there is too little text."""
-    rows = bounded_sample(docs.filter(F.length("text").between(1, longest)), F.col("doc_id"), documents)
+    """A dictionary for short documents, fitted on those of about ``documents``
+    that have at most ``longest`` characters.  Empty where there is too little
+    text."""
+    rows = bounded_sample(docs, F.col("doc_id"), documents).filter(F.length("text").between(1, longest))
     texts = [r.text for r in rows.select("text").toLocalIterator()]
     encoder = worker_encoder(tokenizer)
     width = _width(tokenizer)
@@ -81,7 +82,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes | None = No
         if first is None:
             return
         encoder = worker_encoder(tokenizer)
-        packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary)
+        packer = zstandard.ZstdCompressor(level=1, dict_data=zstandard.ZstdCompressionDict(dictionary)
                                           if dictionary else None)
         store, root = _open(folder)
         part, name = TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.tokens"
