@@ -58,7 +58,7 @@ def _first_ones(bits: np.ndarray, count: int) -> np.ndarray:
 def _repeated(prints: DataFrame, bits: int) -> np.ndarray:
     """The bitmap of fingerprints (column ``at``, under ``2 ** bits``) that
     more than one row has."""
-    owner_bits = max(6, bits - 22)
+    owner_bits = max(min(6, bits - 3), bits - 22)
     span = bits - owner_bits
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,9 +33,9 @@ def _by_shard(values: list[float]) -> Column:
     return F.get(F.array(*[F.lit(v) for v in values]), F.col("shard"))
 
 
-def _propagate(linked: DataFrame, quota: float, shards: int, round_: int) -> DataFrame:
+def _propagate(linked: DataFrame, quota: float, shards: int, round_: int) -> DataFrame | None:
     """One round: each group's rows move towards the shard that holds most of
-    it and has room, as far as the room goes."""
+    it and has room, as far as the room goes.  None if no row wants to move."""
     loads = _counts(linked, shards)
     room = [max(quota - n, 0.0) for n in loads]
     cells = linked.groupBy("link", "shard").agg(F.count("*").alias("rows"))
@@ -47,6 +47,8 @@ def _propagate(linked: DataFrame, quota: float, shards: int, round_: int) -> Dat
         (F.col("shard") != F.col("goal"))
         & (F.struct("rows", F.xxhash64("link", "shard")) < F.struct("goal_rows", F.xxhash64("link", "goal"))))
     wanted = {r.goal: r.rows for r in moves.groupBy("goal").agg(F.sum("rows").alias("rows")).collect()}
+    if not wanted:
+        return None
     chance = [min(1.0, room[s] / wanted[s]) if s in wanted else 0.0 for s in range(shards)]
     accepted = F.get(F.array(*[F.lit(c) for c in chance]), F.col("goal"))
     small = F.col("rows") + F.col("goal_rows") <= quota / 100
@@ -73,11 +75,11 @@ def _ranked(rows: DataFrame, total: int) -> DataFrame:
             .withColumn("rank", F.col("before") + F.col("number") - 1))
 
 
-def shard_documents(docs: DataFrame, shards: int = 8, link: Column | None = None, rounds: int = 4) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 8, link: Column | None = None, rounds: int = 12) -> DataFrame:
     """Every row's shard and its slot there (gapless from 0): doc_id, size
     (bytes of the text and one more), text_crc32, shard, slot.
 
-    Shards' row counts differ by one at most.  ``link`` says which rows belong
+    Shards' row counts differ by one at most; ``rounds`` bounds the search.  ``link`` says which rows belong
     together; null links count as one another's, null texts as empty.  Rows
     with equal or null ids are placed one by one."""
     text = F.coalesce("text", F.lit(""))
@@ -92,7 +94,10 @@ def shard_documents(docs: DataFrame, shards: int = 8, link: Column | None = None
     placed = settled(placed)
     linked = placed.filter("not lone")
     for k in range(rounds):
-        linked = settled(_propagate(linked, total / shards, shards, k))
+        moved = _propagate(linked, 0.95 * total / shards, shards, k)  # as many move as fit on average
+        if moved is None:
+            break
+        linked = settled(moved)
     placed = settled(linked.unionByName(placed.filter("lone")))
 
     counts = _counts(placed, shards)
