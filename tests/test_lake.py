@@ -13,10 +13,10 @@ from trendlake.operators.layout import with_zorder
 from trendlake.operators.silver import silver_transform
 from trendlake.plans import maintenance as mt
 from trendlake.plans import medallion as m
-from trendlake.plans import runs
+from trendlake.plans import record, runs
 from trendlake.plans.lake import Lake
 from trendlake.schemas import SILVER_SCHEMA
-from trendlake.sources.landing import LandingFolderMissing, read_landing, write_landing
+from trendlake.sources.landing import LandingFolderMissing, read_landing, scan_days, write_landing
 from trendlake.sources.tables import conform, feed_table
 
 NOW = dt.datetime(2025, 1, 1, 6, 0)
@@ -134,8 +134,7 @@ def test_catalog_registration_is_idempotent(spark, scratch):
     first = sorted(map(tuple, runs.catalog_counts(spark, lake).collect()))
     tables = sorted(t.name for t in spark.catalog.listTables(lake.db))
     m.build_gold(spark, lake, m.read_silver(spark, lake), NOW)
-    from trendlake.sources.tables import register
-    register(spark, lake.db, "silver_videos", lake.silver, SILVER_SCHEMA, m.SILVER_PARTITIONS)
+    record.reopen(spark, lake)
     again = sorted(map(tuple, runs.catalog_counts(spark, lake).collect()))
     assert first == again
     assert sorted(t.name for t in spark.catalog.listTables(lake.db)) == tables
@@ -174,7 +173,7 @@ def test_resume_replaces_a_partly_written_bronze_day(spark, scratch):
     runs.backfill(spark, lake, ["2024-03-06"], NOW, "api")
     # The interrupted attempt: the next day's bronze rows were written twice
     # over (a partial and a retried append), but the day was never recorded.
-    part = m.bronze_rows(m._scan_days(spark, lake, ["2024-03-07"]), NOW, "api")
+    part = m.bronze_rows(scan_days(spark, lake.landing, ["2024-03-07"]), NOW, "api")
     part.write.mode("append").partitionBy("_batch_date").parquet(lake.bronze)
     part.write.mode("append").partitionBy("_batch_date").parquet(lake.bronze)
     runs.backfill(spark, lake, ["2024-03-06", "2024-03-07"], NOW, "api")
@@ -197,6 +196,6 @@ def test_command_line_lists_landed_days(spark, scratch):
     from trendlake.__main__ import _days
     lake = Lake(scratch)
     write_landing(_lf(spark), lake.landing).count()
-    assert _days(lake, None, None) == ["2024-03-06", "2024-03-07"]
-    assert _days(lake, "2024-03-07", None) == ["2024-03-07"]
-    assert _days(lake, None, "2024-03-06") == ["2024-03-06"]
+    assert _days(spark, lake, None, None) == ["2024-03-06", "2024-03-07"]
+    assert _days(spark, lake, "2024-03-07", None) == ["2024-03-07"]
+    assert _days(spark, lake, None, "2024-03-06") == ["2024-03-06"]

@@ -15,19 +15,18 @@ import argparse
 import datetime as dt
 import sys
 
+from pyspark.sql import SparkSession
+
 from trendlake.plans import maintenance, runs
 from trendlake.plans.lake import Lake
 from trendlake.session import build_session
+from trendlake.sources.tables import folder_names
 
 
-def _days(lake: Lake, first: str | None, last: str | None) -> list[str]:
+def _days(spark: SparkSession, lake: Lake, first: str | None, last: str | None) -> list[str]:
     """Landed day folders of the lake (one listing entry per day) within an
     optional range."""
-    from pyarrow import fs
-    from trendlake.sources.tables import filesystem_of
-    filesystem, base = filesystem_of(lake.landing)
-    days = sorted(i.base_name for i in filesystem.get_file_info(fs.FileSelector(base))
-                  if i.type == fs.FileType.Directory and not i.base_name.startswith((".", "_")))
+    days = sorted(n for n in folder_names(spark, lake.landing) if not n.startswith((".", "_")))
     return [d for d in days if (first is None or d >= first) and (last is None or d <= last)]
 
 
@@ -45,7 +44,7 @@ def main(argv=None) -> int:
         if name == "backfill":
             p.add_argument("--from", dest="first", default=None)
             p.add_argument("--to", dest="last", default=None)
-            p.add_argument("--days-per-run", type=int, default=None)
+            p.add_argument("--days-per-run", type=int, default=1)
         if name == "alerts":
             p.add_argument("--metrics", required=True, help="folder receiving metric Parquet files")
     args = parser.parse_args(argv)
@@ -56,7 +55,7 @@ def main(argv=None) -> int:
     if args.command == "run-day":
         runs.run_day(spark, lake, args.day, now, args.source)
     elif args.command == "backfill":
-        runs.backfill(spark, lake, _days(lake, args.first, args.last), now, args.source, args.days_per_run)
+        runs.backfill(spark, lake, _days(spark, lake, args.first, args.last), now, args.source, args.days_per_run)
     elif args.command == "maintain":
         maintenance.maintain_silver(spark, lake)
     elif args.command == "alerts":

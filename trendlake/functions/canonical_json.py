@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Half of a surrogate pair, which no UTF-8 text can hold; Spark writes "?" for it.
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 _LOWER_HEX = re.compile(r"(?<!\\)((?:\\\\)*)\\u00([0-9a-f]{2})")
 
 
@@ -34,6 +36,7 @@ def canonical_items(body):
         return None
     text = json.dumps(_strip_nulls(doc["items"]), sort_keys=True, separators=(",", ":"),
                       ensure_ascii=False)
+    text = _LONE_SURROGATE.sub("?", text)
     return _LOWER_HEX.sub(lambda m: m.group(1) + "\\u00" + m.group(2).upper(), text)
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact landed timestamp layout accepted for publication times.
-UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
-# Decimal integer text: optional sign, ASCII digits, nothing else.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Decimal integer text: optional sign, ASCII digits, nothing else (``$`` would allow a line break).
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _c(col) -> Column:

@@ -1,8 +1,8 @@
 """Parsing landed response documents.
 
 A landed body is one JSON document.  Parsing happens with ``from_json``
-against the declared document schema, strictly (no single quotes, no NaN), in
-PERMISSIVE mode so a broken body becomes a flagged row instead of a failed job.
+against the declared document schema, strictly (no single quotes, no NaN), so
+that a broken body becomes a null instead of a failed job.
 """
 
 from __future__ import annotations
@@ -16,42 +16,43 @@ from trendlake.schemas import CORRUPT, DOCUMENT_SCHEMA, ITEM_SCHEMA
 
 STRICT_JSON = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedControlChars": "false",
 }
 
-_VALUE_PROBE = T.StructType([T.StructField("v", T.StringType()),
-                             T.StructField(CORRUPT, T.StringType())])
 
-
-def parse_body(body: Column, schema: T.StructType = DOCUMENT_SCHEMA) -> Column:
-    """Struct of the document's declared fields.  ``_corrupt_record`` holds the
-    body when it is not a JSON object; an empty body gives a null struct."""
-    return F.from_json(body, schema, STRICT_JSON)
+def _only_value(body: Column, kind: T.DataType) -> Column:
+    """The body's one JSON value, null unless there is exactly one and nothing
+    after it.  It is read as the only element of an array: Spark's parser
+    stops behind the first value of a text, but not within an array.  The
+    one-element ``transform`` names the array, so a body is parsed once."""
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(kind), STRICT_JSON)
+    return F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, v[0]))[0]
 
 
-def is_object(doc: Column) -> Column:
-    """True when the parsed document is a JSON object."""
-    return doc.isNotNull() & doc[CORRUPT].isNull()
+def parse_body(body: Column, schema: T.StructType = DOCUMENT_SCHEMA) -> Column:
+    """Struct of the document's declared fields; null when the body is not a
+    JSON object.  A field of another type than declared is null and leaves the
+    other fields as they are."""
+    fields = [f for f in schema.fields if f.name != CORRUPT]
+    return _only_value(body, T.StructType(fields or DOCUMENT_SCHEMA.fields[:1]))
 
 
 def is_json_value(body: Column) -> Column:
     """True when the body is one complete JSON value of any kind."""
-    probe = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), _VALUE_PROBE, STRICT_JSON)
-    return probe.isNotNull() & probe[CORRUPT].isNull()
+    return F.coalesce(_only_value(body, T.StringType()).isNotNull() | (strip_white(body) == "null"), F.lit(False))
 
 
 def no_item_reason(body: Column, doc: Column) -> Column:
     """Why a document yields no item: 'empty', 'malformed', 'not_object',
     'api_error' or 'no_items'; null when it has at least one item."""
     has_error_key = F.array_contains(F.json_object_keys(body), F.lit("error"))
-    has_items = is_object(doc) & (F.coalesce(F.size(doc["items"]), F.lit(-1)) > 0)
+    has_items = F.coalesce(F.size(doc["items"]), F.lit(-1)) > 0
     return (F.when(has_items, F.lit(None).cast("string"))
             .when(strip_white(F.coalesce(body, F.lit(""))) == "", F.lit("empty"))
-            .when(~is_object(doc) & ~is_json_value(body), F.lit("malformed"))
-            .when(~is_object(doc), F.lit("not_object"))
+            .when(doc.isNull() & ~is_json_value(body), F.lit("malformed"))
+            .when(doc.isNull(), F.lit("not_object"))
             .when(has_error_key, F.lit("api_error"))
             .when(F.coalesce(F.size(doc["items"]), F.lit(-1)) <= 0, F.lit("no_items")))
 
@@ -61,11 +62,6 @@ def parsed_documents(landing: DataFrame, body: str = "body") -> DataFrame:
     return landing.withColumn("doc", parse_body(F.col(body)))
 
 
-def document_items(doc: Column) -> Column:
-    """The ``items`` array of a parsed document; null unless it is an object."""
-    return F.when(doc[CORRUPT].isNull(), doc["items"])
-
-
 def landed_items(landing: DataFrame, keep=("file_path", "batch_date")) -> DataFrame:
     """One row per element of ``items`` of every parseable document.
 
@@ -76,7 +72,7 @@ def landed_items(landing: DataFrame, keep=("file_path", "batch_date")) -> DataFr
     body again.
     """
     doc = parse_body(F.col("body"))
-    return (landing.select(*keep, F.posexplode_outer(document_items(doc)).alias("_pos", "item"))
+    return (landing.select(*keep, F.posexplode_outer(doc["items"]).alias("_pos", "item"))
             .where(F.col("_pos").isNotNull()).drop("_pos"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.json_paths import field_paths
 from trendlake.functions.columns import WHITE, is_integer_text, parse_counter, region_of_path, trim_spaces
-from trendlake.operators.documents import document_items, landed_items, no_item_reason, parse_body
+from trendlake.operators.documents import landed_items, no_item_reason, parse_body
 
 
 def corrupt_documents(landing: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def file_item_counts(landing: DataFrame) -> DataFrame:
     and how many items its document holds (0 when not parseable)."""
     doc = parse_body(F.col("body"))
     return landing.select("file_path", "batch_date", (F.col("body") != "").alias("non_empty"),
-                          F.coalesce(F.size(document_items(doc)), F.lit(0)).alias("n_items"))
+                          F.coalesce(F.size(doc["items"]), F.lit(0)).alias("n_items"))
 
 
 def stage_counts(landing: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def stage_counts(landing: DataFrame) -> DataFrame:
     file's first row carries the file-level counts."""
     doc = parse_body(F.col("body"))
     rows = landing.select("batch_date", (F.col("body") != "").alias("non_empty"),
-                          F.posexplode_outer(document_items(doc)).alias("pos", "item"))
+                          F.posexplode_outer(doc["items"]).alias("pos", "item"))
     first = F.col("pos").isNull() | (F.col("pos") == 0)
     is_item = F.col("pos").isNotNull()
     item_id = F.when(is_item, F.col("item.id"))
@@ -132,7 +132,7 @@ def approx_region_videos(landing: DataFrame, rsd: float = 0.005) -> DataFrame:
     the file)."""
     doc = parse_body(F.col("body"))
     rows = landing.select(region_of_path(F.col("file_path")).alias("region"),
-                          F.posexplode_outer(document_items(doc)).alias("pos", "item"))
+                          F.posexplode_outer(doc["items"]).alias("pos", "item"))
     first = F.col("pos").isNull() | (F.col("pos") == 0)
     return rows.groupBy("region").agg(
         F.count_if(first).alias("files"),

@@ -9,9 +9,11 @@ safe: bronze gains another copy of the day, the snapshot table absorbs it
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,10 +22,11 @@ from trendlake.operators.documents import items_from_json
 from trendlake.operators.quality import CheckFailed
 from trendlake.operators.silver import as_timestamp, to_silver
 from trendlake.plans.lake import Lake
+from trendlake.plans.record import SILVER, publish, silver_version
 from trendlake.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_KEYS, SILVER_SCHEMA
-from trendlake.sources.landing import infer_day_schema, read_day_files, scan_documents
+from trendlake.sources.landing import scan_days
 from trendlake.sources.tables import (
-    append, overwrite, path_exists, read_table, register, remove_own_folder, replace_partitions, write_new,
+    append, overwrite, path_exists, read_table, register, replace_partitions, write_new,
 )
 
 SILVER_PARTITIONS = ("published_year", "published_month")
@@ -44,11 +47,6 @@ def bronze_rows(documents: DataFrame, now, source: str) -> DataFrame:
         "_ingested_at": as_timestamp(now), "_source_system": F.lit(source), "_layer": F.lit("bronze")})
 
 
-def _scan_days(spark: SparkSession, lake: Lake, days) -> DataFrame:
-    files = read_day_files(spark, lake.landing, days)
-    return scan_documents(files, infer_day_schema(spark, lake.landing, days))
-
-
 def ingest_bronze(spark: SparkSession, lake: Lake, days, now, source: str, replace: bool = False) -> dict:
     """Append landed days to bronze (one job for all given days, partitioned
     by day); returns rows appended per day.
@@ -58,7 +56,7 @@ def ingest_bronze(spark: SparkSession, lake: Lake, days, now, source: str, repla
     table's history).  With ``replace`` the days' partitions are replaced
     instead of appended to, which is how a partly written day is redone."""
     days = [days] if isinstance(days, str) else sorted(days)
-    rows = bronze_rows(_scan_days(spark, lake, days), now, source)
+    rows = bronze_rows(scan_days(spark, lake.landing, days), now, source)
     obs = Observation(f"bronze_{uuid.uuid4().hex[:8]}")
     # The set of days seen is bounded by the days requested.
     per_day = rows.observe(obs, F.collect_set("_batch_date").alias("days"), F.count(F.lit(1)).alias("rows"))
@@ -116,70 +114,61 @@ def _check_source(source: DataFrame, keys=tuple(SILVER_KEYS)) -> None:
 def upsert_table(spark: SparkSession, lake: Lake, source: DataFrame, quarantined: DataFrame | None = None) -> int:
     """Merge ``source`` into the stored snapshot table; returns its rows after.
 
-    Creates the table (partitioned by publication year and month) when it
-    does not exist.  Otherwise only partitions the merge touches are
-    rewritten: partitions of source rows and of the target rows they
-    replace (a corrected publication date moves a row).  The new partition
-    contents are staged first, then published with dynamic partition
-    overwrite.  Single writer; not atomic across partitions."""
+    The table is where the lake's record says, in the layout it has there.
+    When it does not exist it is created, partitioned by publication year and
+    month.  Otherwise only partitions the merge touches are rewritten, once:
+    partitions of source rows and of the target rows they replace (a corrected
+    publication date moves a row).  Single writer; not atomic across
+    partitions."""
     if quarantined is not None:
         append(quarantined.select("_batch_date", *[c for c in quarantined.columns if c != "_batch_date"]),
                lake.quarantine)
     _check_source(source)
-    if not path_exists(spark, lake.silver):
-        write_new(source.select(*SILVER_COLUMNS), lake.silver, SILVER_PARTITIONS)
+    path, partitions = silver_version(spark, lake)
+    if not path_exists(spark, path):
+        write_new(source.select(*SILVER_COLUMNS), path, partitions)
     else:
-        target = read_table(spark, lake.silver, SILVER_SCHEMA)
+        target = read_table(spark, path, SILVER_SCHEMA)
         src = source.select(*SILVER_COLUMNS)
-        # Days and publication months a merge touches are few (bounded by the
-        # calendar), so they are collected and used as plain filters: the
-        # day filter is pushed into the Parquet scan (row-group statistics)
-        # and the month filter prunes partition folders.
+        # The partitions a merge touches are few (bounded by the calendar), so
+        # they are collected and used as plain filters: the day filter is
+        # pushed into the Parquet scan and the partition filter prunes folders.
         days = [r[0] for r in src.select("_batch_date").distinct().collect()]
         candidates = target.where(F.col("_batch_date").isin(days))
         replaced = candidates.join(src.select(*SILVER_KEYS), SILVER_KEYS, "left_semi")
-        touched = [tuple(r) for r in src.select(*SILVER_PARTITIONS).unionByName(
-            replaced.select(*SILVER_PARTITIONS)).distinct().collect()]
-        in_touched = target.where(_partition_filter(touched))
-        new_parts = merge_rows(in_touched, src)
-        staged = f"{lake.staging}/silver-{uuid.uuid4().hex[:12]}"
-        write_new(new_parts, staged, SILVER_PARTITIONS)
-        staged_df = read_table(spark, staged, SILVER_SCHEMA)
-        present = {tuple(r) for r in staged_df.select(*SILVER_PARTITIONS).distinct().collect()}
-        replace_partitions(staged_df, lake.silver, SILVER_PARTITIONS)
+        touched = {tuple(r) for r in src.select(*partitions).unionByName(
+            replaced.select(*partitions)).distinct().collect()}
+        merged = merge_rows(target.where(partition_filter(partitions, touched)), src)
+        seen = Observation(f"merge_{uuid.uuid4().hex[:8]}")
+        replace_partitions(merged.observe(seen, F.collect_set(F.struct(*[
+            F.coalesce(F.col(p).cast("string"), F.lit("")) for p in partitions])).alias("partitions")), path, partitions)
+        present = {tuple(r) for r in seen.get["partitions"] or []}
         # A partition whose rows all moved elsewhere (corrected publication
-        # dates) gets no staged rows; its folder is overwritten with an
-        # empty file so it holds no rows either.
-        for values in set(touched) - present:
-            empty = spark.createDataFrame([], T.StructType(
-                [f for f in SILVER_SCHEMA.fields if f.name not in SILVER_PARTITIONS]))
-            overwrite(empty, f"{lake.silver}/{_partition_dir(values)}")
-        # The staged copy was made by this run and is published now.
-        remove_own_folder(staged)
-    register(spark, lake.db, "silver_videos", lake.silver, SILVER_SCHEMA, SILVER_PARTITIONS,
-             lake.catalog_location)
+        # dates) got none; its folder is overwritten with an empty file so it
+        # holds no rows either.
+        for values in touched:
+            if tuple("" if v is None else str(v) for v in values) not in present:
+                empty = spark.createDataFrame([], T.StructType([f for f in SILVER_SCHEMA.fields if f.name not in partitions]))
+                overwrite(empty, f"{path}/{_partition_dir(partitions, values)}")
+    publish(spark, lake, SILVER, path, None, partitions)
     return read_silver(spark, lake).count()
 
 
-def _partition_dir(values) -> str:
-    """Folder of one (year, month) partition as Spark names it."""
-    parts = []
-    for name, v in zip(SILVER_PARTITIONS, values):
-        parts.append(f"{name}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}")
-    return "/".join(parts)
+def _partition_dir(partitions, values) -> str:
+    """Folder of one partition as Spark names it."""
+    return "/".join(f"{name}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for name, v in zip(partitions, values))
 
 
-def _partition_filter(values) -> "F.Column":
-    """Rows whose (year, month) partition is one of ``values`` (nulls match)."""
+def partition_filter(partitions, values) -> Column:
+    """Rows whose partition is one of ``values`` (nulls match)."""
     cond = F.lit(False)
-    for year, month in values:
-        cond = cond | (F.col("published_year").eqNullSafe(F.lit(year).cast("int"))
-                       & F.col("published_month").eqNullSafe(F.lit(month).cast("int")))
+    for own in values:
+        cond = cond | reduce(and_, [F.col(p).eqNullSafe(F.lit(v)) for p, v in zip(partitions, own)])
     return cond
 
 
 def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
-    return read_table(spark, lake.silver, SILVER_SCHEMA)
+    return read_table(spark, silver_version(spark, lake).path, SILVER_SCHEMA)
 
 
 def merge_landed(spark: SparkSession, lake: Lake, silver_source: DataFrame) -> int:
@@ -219,7 +208,7 @@ def build_gold(spark: SparkSession, lake: Lake, silver: DataFrame, now) -> DataF
         path = lake.gold(name, version)
         write_new(mart.observe(obs, F.count(F.lit(1)).alias("rows"),
                                F.coalesce(F.sum("total_views"), F.lit(0)).alias("total_views")), path)
-        register(spark, lake.db, name, path, db_location=lake.catalog_location)
+        publish(spark, lake, name, path, now)
         got = obs.get
         results.append((name, int(got["rows"]), int(got["total_views"])))
     groups.unpersist()

@@ -49,7 +49,6 @@ DOCUMENT_SCHEMA = T.StructType([
         T.StructField("code", L),
         T.StructField("message", S),
     ])),
-    T.StructField(CORRUPT, S),
 ])
 
 # Flattened bronze row: document fields plus lineage columns.

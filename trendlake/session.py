@@ -23,17 +23,19 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "trendlake", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured for the feed jobs.  Pass
-    ``master=None`` when spark-submit or the cluster sets the master."""
+    ``master=None`` when spark-submit or the cluster sets the master.  The
+    number of shuffle partitions is the cluster's unless one is given."""
     builder = SparkSession.builder
     if master:
         builder = builder.master(master)
     builder = (builder.appName(app_name)
                .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+               .config("spark.ui.showConsoleProgress", "false"))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**SESSION_DEFAULTS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

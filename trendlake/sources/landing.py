@@ -12,16 +12,17 @@ from __future__ import annotations
 import posixpath
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, ParseException
 
-from trendlake.operators.documents import STRICT_JSON
+from trendlake.operators.documents import parse_body
 from trendlake.schemas import CORRUPT, DOCUMENT_COLUMNS
-from trendlake.sources.tables import filesystem_of, spread
+from trendlake.sources.tables import filesystem_of, qualified, spread
 
 WRITE_RESULT = T.StructType([
     T.StructField("file_path", T.StringType()),
@@ -65,7 +66,7 @@ def write_landing(landing: DataFrame, root: str) -> DataFrame:
     file.  Rewriting the same input leaves the same files.  Lazy: the files
     are written when the result is evaluated."""
     rows = spread(landing.select("file_path", "batch_date", "body"))
-    return rows.mapInPandas(_write_batches(root.rstrip("/")), WRITE_RESULT)
+    return rows.mapInPandas(_write_batches(qualified(landing.sparkSession, root).rstrip("/")), WRITE_RESULT)
 
 
 def day_folder(root: str, day: str) -> str:
@@ -101,6 +102,16 @@ def _json_inference_types(ddl: str) -> str:
     return ddl
 
 
+def _schema_of(ddl: str | None) -> T.StructType:
+    parsed = T.DataType.fromDDL(_json_inference_types(ddl)) if ddl else None
+    fields = [f for f in parsed.fields if f.name != CORRUPT] if isinstance(parsed, T.StructType) else []
+    return T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
+
+
+def _objects(files: DataFrame, body: str) -> DataFrame:
+    return files.where(F.col(body).rlike(r"^\s*\{"))
+
+
 def infer_document_schema(files: DataFrame, body: str = "body") -> T.StructType:
     """Schema of all JSON object documents in ``files``, merged, with struct
     fields sorted by name, plus ``_corrupt_record``.
@@ -109,19 +120,14 @@ def infer_document_schema(files: DataFrame, body: str = "body") -> T.StructType:
     the per-document schemas in one distributed aggregation (a small schema
     per task is all that is shuffled).  Bodies that are not JSON objects do
     not take part."""
-    objects = files.where(F.col(body).rlike(r"^\s*\{"))
-    ddl = objects.agg(F.expr(f"schema_of_variant_agg(try_parse_json(`{body}`))")).first()[0]
-    fields = []
-    if ddl:
-        try:
-            parsed = T.DataType.fromDDL(_json_inference_types(ddl))
-        except Exception:
-            # Keys the DDL form cannot carry: let Spark's JSON reader infer
-            # the schema from the same bodies instead.
-            parsed = files.sparkSession.read.json(objects.select(body).rdd.map(lambda r: r[0])).schema
-        if isinstance(parsed, T.StructType):
-            fields = [f for f in parsed.fields if f.name != CORRUPT]
-    return T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
+    objects = _objects(files, body)
+    try:
+        return _schema_of(objects.agg(F.expr(f"schema_of_variant_agg(try_parse_json(`{body}`))")).first()[0])
+    except ParseException:
+        # Keys the DDL form cannot carry: let Spark's JSON reader infer
+        # the schema from the same bodies instead.
+        parsed = files.sparkSession.read.json(objects.select(body).rdd.map(lambda r: r[0])).schema
+        return T.StructType([f for f in parsed.fields if f.name != CORRUPT] + [T.StructField(CORRUPT, T.StringType())])
 
 
 def infer_day_schema(spark: SparkSession, root: str, days) -> T.StructType:
@@ -129,6 +135,25 @@ def infer_day_schema(spark: SparkSession, root: str, days) -> T.StructType:
     return infer_document_schema(read_day_files(spark, root, days))
 
 
+def scan_days(spark: SparkSession, root: str, days) -> DataFrame:
+    """The documents of several day folders (see ``scan_documents``), each
+    read with the schema of its own day, so that an odd value on one day
+    changes no other.  All schemas come from one job, a row per day."""
+    files = read_day_files(spark, root, days)
+    found = _objects(files, "body").groupBy("batch_date").agg(
+        F.expr("schema_of_variant_agg(try_parse_json(body))").alias("ddl")).collect()
+    ddls = {r.batch_date: r.ddl for r in found}
+    scans = []
+    for day in sorted(days):
+        own = read_day_files(spark, root, day)
+        try:
+            schema = _schema_of(ddls.get(day))
+        except ParseException:
+            schema = infer_document_schema(own)
+        scans.append(scan_documents(own, schema))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
+
+
 def _field(schema: T.StructType, *path):
     node = schema
     for name in path:
@@ -146,8 +171,8 @@ def scan_documents(files: DataFrame, schema: T.StructType) -> DataFrame:
     Only columns the inferred schema carries are produced; absent ones are
     added as nulls by ``conform`` or by schema merging on read, which is how
     fields first seen on a later day appear."""
-    doc = F.from_json(F.col("body"), schema, STRICT_JSON)
-    ok = doc.isNotNull() & doc[CORRUPT].isNull()
+    doc = parse_body(F.col("body"), schema)
+    ok = doc.isNotNull()
 
     def pick(expr):
         return F.when(ok, expr)
@@ -161,13 +186,13 @@ def scan_documents(files: DataFrame, schema: T.StructType) -> DataFrame:
         cols["items_json"] = pick(F.when(doc["items"].isNotNull(),
                                          F.to_json(doc["items"], {"ignoreNullFields": "true"})))
     if _field(schema, "pageInfo", "totalResults") is not None:
-        cols["page_total_results"] = pick(doc["pageInfo"]["totalResults"]).cast("long")
+        cols["page_total_results"] = pick(doc["pageInfo"]["totalResults"]).try_cast("long")
     if _field(schema, "pageInfo", "resultsPerPage") is not None:
-        cols["page_results_per_page"] = pick(doc["pageInfo"]["resultsPerPage"]).cast("long")
+        cols["page_results_per_page"] = pick(doc["pageInfo"]["resultsPerPage"]).try_cast("long")
     if _field(schema, "nextPageToken") is not None:
         cols["next_page_token"] = pick(doc["nextPageToken"]).cast("string")
     if _field(schema, "error", "code") is not None:
-        cols["error_code"] = pick(doc["error"]["code"]).cast("long")
+        cols["error_code"] = pick(doc["error"]["code"]).try_cast("long")
     if _field(schema, "error", "message") is not None:
         cols["error_message"] = pick(doc["error"]["message"]).cast("string")
     cols[CORRUPT] = F.when(~ok, F.col("body"))

@@ -82,11 +82,15 @@ def write_new(df: DataFrame, path: str, partition_by=(), max_records_per_file: i
     w.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by, max_records_per_file: int | None = None) -> None:
     """Replace only the partitions that ``df`` has rows for (dynamic
-    partition overwrite); Spark swaps each partition folder at job commit."""
-    (rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    partition overwrite).  Spark writes them aside and swaps the partition
+    folders at job commit, so ``df`` may read from ``path``.  With a limit of
+    rows per file, ``df`` is written as it is partitioned."""
+    w = (df if max_records_per_file else rebalanced(df, partition_by)).write.mode("overwrite")
+    if max_records_per_file:
+        w = w.option("maxRecordsPerFile", int(max_records_per_file))
+    w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 def overwrite(df: DataFrame, path: str, partition_by=()) -> None:
@@ -98,28 +102,42 @@ def overwrite(df: DataFrame, path: str, partition_by=()) -> None:
     w.parquet(path)
 
 
-def filesystem_of(path: str):
-    """A pyarrow file system and the path on it (local paths and URIs)."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme Spark would give it: without one, it is on the
+    cluster's default file system."""
+    return _hadoop(spark, path)[1].toString()
+
+
+def _hadoop(spark: SparkSession, path: str):
+    """Spark's file system for a path, and the qualified path."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(at)
+
+
+def filesystem_of(uri: str):
+    """A pyarrow file system for tasks, and the path on it.  The path must be
+    qualified, as tasks cannot ask Spark for its default file system."""
     from pyarrow import fs
-    if "://" in path and not path.startswith("file:"):
-        return fs.FileSystem.from_uri(path)
-    return fs.LocalFileSystem(), path.replace("file://", "").replace("file:", "")
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(uri)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names at the top level of a folder; none when it does not exist."""
+    files, at = _hadoop(spark, path)
+    if not files.exists(at) or not files.getFileStatus(at).isDirectory():
+        return []
+    return [s.getPath().getName() for s in files.listStatus(at)]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists with data: Spark's ``_SUCCESS`` marker,
     a data file or a partition folder at its top level.  Only the top level
     is listed, so the check stays cheap on tables with many files."""
-    from pyarrow import fs
-    filesystem, base = filesystem_of(path)
-    if filesystem.get_file_info(base).type != fs.FileType.Directory:
-        return False
-    for info in filesystem.get_file_info(fs.FileSelector(base, recursive=False)):
-        name = info.base_name
-        if name == "_SUCCESS" or name.endswith(".parquet") or (
-                info.type == fs.FileType.Directory and "=" in name and not name.startswith((".", "_"))):
-            return True
-    return False
+    return any(name == "_SUCCESS" or name.endswith(".parquet") or ("=" in name and not name.startswith((".", "_")))
+               for name in folder_names(spark, path))
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -140,7 +158,7 @@ def register(spark: SparkSession, db: str, name: str, path: str, schema: T.Struc
     if spark.catalog.tableExists(f"{db}.{name}"):
         current = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()
                    if r["col_name"] == "Location"]
-        moved = current and current[0]["data_type"].rstrip("/") != _qualified(path)
+        moved = current and current[0]["data_type"].rstrip("/") != qualified(spark, path).rstrip("/")
         if moved and partition_by:
             # Partition entries keep their old locations across SET LOCATION,
             # so an external partitioned table is re-created (metadata only).
@@ -156,9 +174,17 @@ def register(spark: SparkSession, db: str, name: str, path: str, schema: T.Struc
     spark.sql(f"REFRESH TABLE {full}")
 
 
-def _qualified(path: str) -> str:
-    p = path.rstrip("/")
-    return p if "://" in p or p.startswith("file:") else "file:" + p
+def point_view(spark: SparkSession, db: str, name: str, path: str, schema: T.StructType | None = None,
+               db_location: str | None = None) -> None:
+    """Make ``db.name`` read the Parquet folder ``path``, with declared types
+    if given.  Replacing the view is one statement, so readers always find
+    either the old folder or the new one."""
+    loc = f" LOCATION '{db_location}'" if db_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`{loc}")
+    if any(t.name == name and t.tableType != "VIEW" for t in spark.catalog.listTables(db)):
+        spark.sql(f"DROP TABLE `{db}`.`{name}`")  # an external table of that name; its files stay
+    cols = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields) if schema else "*"
+    spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{name}` AS SELECT {cols} FROM parquet.`{qualified(spark, path)}`")
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -172,10 +198,8 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def remove_own_folder(path: str) -> None:
+def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that the calling job created earlier in the
     same run (never a table path passed in by a caller)."""
-    from pyarrow import fs
-    filesystem, base = filesystem_of(path)
-    if filesystem.get_file_info(base).type == fs.FileType.Directory:
-        filesystem.delete_dir(base)
+    files, at = _hadoop(spark, path)
+    files.delete(at, True)
