@@ -22,12 +22,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from trendlake.llm.common import bounded_sample
 from trendlake.llm.tokens import tokenizer_bytes, worker_encoder
+from trendlake.sources.tables import filesystem_of, qualified
 
 MAGIC = b"TOKENS01"
 INDEX = np.dtype([("doc_id", "<i8"), ("has_id", "<u8"), ("end", "<u8"), ("ids", "<u8")])
@@ -35,10 +35,6 @@ DOCUMENTS = "doc_id long, start long, ids binary"
 _FILES = "part int, file string, documents long, tokens long"
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
-
-
 def train_dictionary(docs: DataFrame, tokenizer: bytes, documents: int = 1000, size: int = 32_768,
                      longest: int = 16_384) -> bytes:
     """A dictionary for short documents, fitted on those of about ``documents``
@@ -70,9 +66,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes | None = No
     """Write every text of ``docs`` (doc_id, text) to a new ``folder`` that all
     executors reach.  Null and empty texts hold ``end_id`` alone.  Null ids
     come first; rows with equal ids are all kept, ordered by text."""
-    tokenizer = tokenizer or tokenizer_bytes()
+    tokenizer, folder = tokenizer or tokenizer_bytes(), qualified(docs.sparkSession, folder)
     dictionary, width = train_dictionary(docs, tokenizer), _width(tokenizer)
-    store, root = _open(folder)
+    store, root = filesystem_of(folder)
     store.create_dir(root)
     with store.open_output_stream(f"{root}/dictionary") as f:
         f.write(dictionary)
@@ -81,10 +77,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes | None = No
         first = next(batches, None)
         if first is None:
             return
-        encoder = worker_encoder(tokenizer)
+        encoder = worker_encoder(tokenizer, capacity=1_000_000)
         packer = zstandard.ZstdCompressor(level=1, dict_data=zstandard.ZstdCompressionDict(dictionary)
                                           if dictionary else None)
-        store, root = _open(folder)
+        store, root = filesystem_of(folder)
         part, name = TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.tokens"
         index: list[tuple[int, int, int, int]] = []
         with store.open_output_stream(f"{root}/{name}") as f:
@@ -113,7 +109,7 @@ class TokenFile:
     """One token file, opened at its index; documents are read by position."""
 
     def __init__(self, folder: str, name: str):
-        store, root = _open(folder)
+        store, root = filesystem_of(folder)
         self._file = store.open_input_file(f"{root}/{name}")
         size = self._file.size()
         tail = self._file.read_at(24, size - 24)
@@ -163,12 +159,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                         pa.array([x.tobytes() for x in file.ids(at, at + len(rows))], pa.binary())],
                         ["doc_id", "start", "ids"])
 
+    folder = qualified(spark, folder)
     files = _listed(spark, folder).select("file", "start")
     return files.repartition(max(files.count(), 1)).mapInArrow(read, DOCUMENTS)
 
 
 def read_document(spark: SparkSession, folder: str, doc_id: int) -> np.ndarray | None:
     """The ids of one document, found by the files' indexes."""
+    folder = qualified(spark, folder)
     for row in spark.read.schema(_FILES).parquet(f"{folder}/files").orderBy("part").toLocalIterator():
         file = TokenFile(folder, row.file)
         found = np.flatnonzero((file.index["doc_id"] == doc_id) & (file.index["has_id"] == 1))

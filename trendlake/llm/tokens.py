@@ -29,9 +29,10 @@ def tokenizer_bytes(folder: str | None = None) -> bytes:
 
 
 class WordEncoder:
-    """Encodes lists of texts, keeping the ids of up to ``capacity`` words."""
+    """Encodes lists of texts, keeping the ids of about ``capacity`` words (some
+    200 bytes each)."""
 
-    def __init__(self, tokenizer: bytes, capacity: int = 1_000_000):
+    def __init__(self, tokenizer: bytes, capacity: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -117,15 +118,15 @@ class WordEncoder:
                 for k in range(len(texts))]
 
 
-def worker_encoder(tokenizer: bytes) -> WordEncoder:
+def worker_encoder(tokenizer: bytes, capacity: int = 600_000) -> WordEncoder:
     """This Python worker's encoder.  It hangs on the installed tokenizers
     module because task functions bring their own copy of this one; so the
     next task in the same worker finds the words learned before."""
     import tokenizers
 
     known = tokenizers.__dict__.setdefault("_word_encoders", {})
-    key = hash(tokenizer)
+    key = hash(tokenizer), capacity
     if key not in known:
         known.clear()
-        known[key] = WordEncoder(tokenizer)
+        known[key] = WordEncoder(tokenizer, capacity)
     return known[key]
