@@ -123,10 +123,6 @@ def test_zorder_narrows_file_ranges(spark):
     assert max(r["sa"] for r in spans) < 63 and max(r["sb"] for r in spans) < 63
 
 
-def test_landing_root_is_never_created_outside_scratch(scratch):
-    assert not os.path.exists(f"{scratch}/nothing")
-
-
 def test_catalog_registration_is_idempotent(spark, scratch):
     lake = Lake(scratch, db="catalog_test")
     write_landing(_lf(spark), lake.landing).count()

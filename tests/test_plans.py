@@ -35,6 +35,14 @@ def test_marts_read_only_needed_columns(spark, data_dir):
     assert "video_title" not in schema and "view_count" in schema
 
 
-def test_broadcasts_are_bounded(spark, data_dir):
+def test_mart_check_scans_the_table_once(spark, data_dir):
     plan = _plan(q.mart_consistency_check(spark, f"{data_dir}/sf0.01"))
-    assert "BroadcastExchange" in plan
+    assert plan.count("FileScan parquet") == 1
+    assert "Join" not in plan
+
+
+def test_daily_ranks_read_only_needed_columns(spark, data_dir):
+    for job in (q.top_videos_per_day, q.daily_view_gain):
+        plan = _plan(job(spark, f"{data_dir}/sf0.01"))
+        schema = plan[plan.index("ReadSchema"):].split("\n")[0]
+        assert "engagement_rate" not in schema and "view_count" in schema

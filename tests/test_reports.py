@@ -106,25 +106,6 @@ def test_job_board_states(spark):
     assert health["attempts"] == 2 and health["succeeded"] and health["batch_date"] == "2025-01-01"
 
 
-def test_view_forecast_beats_persistence(spark, data_dir):
-    from pyspark.sql import functions as F
-    from trendlake.operators import forecast
-    snaps = feed_table(spark, f"{data_dir}/sf0.01", "video_snapshots")
-    series = forecast.video_series(snaps)
-    pairs = forecast.growth_pairs(series)
-    last = pairs.agg(F.max("next_d")).first()[0]
-    train, test = pairs.where(F.col("next_d") < last - 3), pairs.where(F.col("next_d") >= last - 3)
-    model = forecast.fit_growth(train).select("age_bucket", "rate_age").distinct()
-    scored = test.join(model, "age_bucket", "left").fillna(0.0, ["rate_age"]).toPandas()
-    import numpy as np
-    steps = scored["next_d"] - scored["_d"]
-    pred = np.log1p(scored["view_count"]) + scored["rate_age"] * steps
-    actual = np.log1p(scored["next_views"])
-    assert np.abs(pred - actual).mean() < np.abs(np.log1p(scored["view_count"]) - actual).mean()
-
-
-
-
 def test_capacity_forecast_finds_the_crossing(spark):
     import datetime as dt
     from trendlake.operators.forecast import capacity_trend

@@ -59,10 +59,10 @@ def fit_growth(pairs: DataFrame) -> DataFrame:
 
 
 def forecast_views(series: DataFrame, model: DataFrame, min_support: int = 5) -> DataFrame:
-    """Next-day view forecast from each video's latest observation."""
-    latest = series.groupBy("video_id").agg(F.max_by(F.struct("_d", DAY, "category_id", "published_date",
-                                                              "view_count"), "_d").alias("r")).select("video_id", "r.*")
-    age = F.col("_d") + 1 - _daynum(F.col("published_date"))
+    """Next-day view forecast of every video in the latest day's lists."""
+    last_day = series.agg(F.max("_d")).first()[0]
+    latest = series.where(F.col("_d") == F.lit(last_day))
+    age = F.col("_d") - _daynum(F.col("published_date"))
     scored = latest.withColumn("age_bucket", _age_bucket(age))
     cat = model.where(F.col("category_id").isNotNull() | F.col("n_cat").isNotNull())
     joined = (scored.join(cat.select("category_id", "age_bucket", "rate_cat", "n_cat"), ["category_id", "age_bucket"], "left")

@@ -42,7 +42,7 @@ def latest_batch(silver: DataFrame) -> DataFrame:
 
 def top_per_day(silver: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` videos by views on every observation day, ranked 1..k."""
-    best = keep_best(_with_id(silver))
+    best = keep_best(_with_id(silver).select(DAY, "video_id", "video_title", "channel_id", "view_count"))
     w = Window.partitionBy(DAY).orderBy(F.col("view_count").desc(), "video_id")
     return (best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select(DAY, "rank", "video_id", "video_title", "channel_id", "view_count"))
@@ -66,8 +66,8 @@ def view_gain(silver: DataFrame) -> DataFrame:
     # Hash-partitioning on the video alone satisfies both the per-(video, day)
     # de-duplication and the per-video window: one shuffle instead of two.
     # A video's rows are bounded by the days it trends.
-    best = keep_best(_with_id(silver).repartition("video_id")).select(
-        "video_id", DAY, "view_count", "like_count", "comment_count")
+    narrow = _with_id(silver).select("video_id", DAY, "view_count", "like_count", "comment_count")
+    best = keep_best(narrow.repartition("video_id"))
     w = Window.partitionBy("video_id").orderBy(DAY)
     prev = {c: F.lag(c).over(w) for c in (DAY, "view_count", "like_count", "comment_count")}
     return (best.select("video_id", DAY, prev[DAY].alias("previous_batch_date"),
@@ -204,8 +204,16 @@ def layer_counts(named: dict[str, DataFrame]) -> DataFrame:
 def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Bernoulli sample: each row kept independently with ``fraction``.
 
-    Reproducible for the same seed and the same input files."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    A seeded hash of the row decides, so the sample is the same however the
+    input is split.  Rows without a video id can repeat exactly; they are
+    numbered, so that repeats are drawn one by one."""
+    def drawn(number) -> F.Column:
+        return F.pmod(F.xxhash64(*df.columns, number, F.lit(seed)), F.lit(1 << 40)) < int(fraction * (1 << 40))
+
+    same = Window.partitionBy("_h").orderBy("_h")
+    unnamed = df.where(F.col("video_id").isNull()).withColumn("_h", F.xxhash64(*df.columns)).withColumn(
+        "_n", F.row_number().over(same))
+    return _with_id(df).where(drawn(F.lit(1))).unionByName(unnamed.where(drawn(F.col("_n"))).drop("_h", "_n"))
 
 
 def merge_changes(target: DataFrame, source: DataFrame) -> DataFrame:

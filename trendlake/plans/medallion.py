@@ -215,6 +215,15 @@ def build_gold(spark: SparkSession, lake: Lake, silver: DataFrame, now) -> DataF
     return spark.createDataFrame(results, "mart string, rows bigint, total_views bigint")
 
 
+def build_mart(spark: SparkSession, lake: Lake, name: str, silver: DataFrame, now) -> DataFrame:
+    """Rebuild one mart in full and make it the current version; returns the
+    stored rows."""
+    path = lake.gold(name, uuid.uuid4().hex[:12])
+    write_new(marts.MART_BUILDERS[name](silver, now), path)
+    publish(spark, lake, name, path, now)
+    return read_mart(spark, lake, name)
+
+
 def read_mart(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
     return spark.table(f"`{lake.db}`.`{name}`")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trendlake.operators import (
     alerts, approx, jobs, landing_reports, marts, silver, snapshots, storage,
 )
-from trendlake.session import configure
+from trendlake.session import configure, settled
 from trendlake.sources.tables import feed_table, spread
 
 # Run time stamped on rebuilt tables, and the "as of" time of reports, when a
@@ -313,7 +313,8 @@ def layer_row_counts(spark, root):
 
 def view_count_forecast(spark, root, now=DEFAULT_NOW):
     from trendlake.operators import forecast
-    series = forecast.video_series(_snap(spark, root), silver.silver_transform(_landing(spark, root), now))
+    # Both levels of the model and the forecast read the series: compute it once.
+    series = settled(forecast.video_series(_snap(spark, root), silver.silver_transform(_landing(spark, root), now)))
     model = forecast.fit_growth(forecast.growth_pairs(series))
     return forecast.forecast_views(series, model)
 
