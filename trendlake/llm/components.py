@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from trendlake.llm.common import settled
+from trendlake.session import settled
+
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from trendlake.llm.common import settled
+from trendlake.session import settled
+
 
 #: Bits of a pair's key.  Words have 63.
 PAIR_BITS = 48

@@ -16,7 +16,8 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from trendlake.llm.common import settled
+from trendlake.session import settled
+
 
 
 def _coin(*columns: str, round_: int) -> Column:

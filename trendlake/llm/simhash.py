@@ -29,8 +29,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from trendlake.llm.common import settled
 from trendlake.llm.components import connected_components
+from trendlake.session import settled
 
 
 def fingerprint(text: str | None, words: int = 4) -> int:

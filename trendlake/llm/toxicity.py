@@ -26,7 +26,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, functions as F
 
-from trendlake.llm.common import bounded_sample, settled
+from trendlake.llm.common import bounded_sample
+from trendlake.session import settled
 
 #: Words that address the reader, in English, German, French and Spanish.
 SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine ihr euch euer tu te toi ton ta tes "
