@@ -75,9 +75,9 @@ def ingest_bronze(spark: SparkSession, lake: Lake, days, now, source: str, repla
 
 
 def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The bronze table, schemas of all appends merged, conformed to the
-    declared columns (``_batch_date`` stays a string)."""
-    return read_table(spark, lake.bronze, BRONZE_SCHEMA, merge_schema=True)
+    """The bronze table with its declared columns; those that an append
+    lacked read as null (``_batch_date`` stays a string)."""
+    return read_table(spark, lake.bronze, BRONZE_SCHEMA)
 
 
 # Silver

@@ -21,18 +21,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
                merge_schema: bool = False) -> DataFrame:
     """The whole current table at ``path``.
 
-    With ``merge_schema`` the Parquet footers of all files are merged, so
-    columns added by later appends read as null on older rows.  With a
-    declared ``schema`` the table is conformed to it: absent columns read as
-    null and partition columns keep their declared type.
+    With a declared ``schema`` no file is opened to find one out: columns that
+    a file lacks read as null, and partition columns keep their declared type.
+    Otherwise ``merge_schema`` merges the footers of all files.
     """
     reader = spark.read
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
-    df = reader.parquet(path)
-    if schema is not None:
-        df = conform(df, schema)
-    return df
+    if schema is None:
+        return reader.parquet(path)
+    return conform(reader.schema(schema).parquet(path), schema)
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
