@@ -26,7 +26,6 @@ from trendlake.session import settled
 
 #: Bits of a pair's key.  Words have 63.
 PAIR_BITS = 48
-OWNERS = 256
 _COUNTS = "owner int, block long, kind int, keys binary, counts binary"
 _TOTALS = "block long, owner int, kind int, counts binary, distinct long, tokens long"
 
@@ -78,16 +77,16 @@ class Block:
         self.pairs, self.pair = np.unique(mixed >> np.uint64(64 - PAIR_BITS), return_inverse=True)
         self.context = np.concatenate([[self.word[-1]], self.word[:-1]])
 
-    def shares(self, kind: int) -> Iterator[tuple[int, slice]]:
+    def shares(self, kind: int, owners: int) -> Iterator[tuple[int, slice]]:
         """Each owner with its part of the sorted keys."""
         keys, bits = (self.words, 63) if kind == 1 else (self.pairs, PAIR_BITS)
-        cuts = np.searchsorted(keys, np.arange(OWNERS, dtype=np.uint64) * np.uint64((1 << bits) // OWNERS))
+        cuts = np.searchsorted(keys, np.arange(owners, dtype=np.uint64) * np.uint64((1 << bits) // owners))
         for owner, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(keys)])):
             if b > a:
                 yield owner, slice(int(a), int(b))
 
 
-def _count(blocks: DataFrame) -> DataFrame:
+def _count(blocks: DataFrame, owners: int) -> DataFrame:
     """For each block and owner the totals of the block's keys over all
     blocks' training documents, and rows (block -1) with the owners' number of
     distinct words and of tokens."""
@@ -98,7 +97,7 @@ def _count(blocks: DataFrame) -> DataFrame:
         number, rows = table["block"][0].as_py(), []
         for kind, keys, places in ((1, block.words, block.word), (2, block.pairs, block.pair)):
             counts = np.bincount(places[learned], minlength=len(keys)).astype(np.uint32)
-            for owner, part in block.shares(kind):
+            for owner, part in block.shares(kind, owners):
                 rows.append((owner, number, kind, _packed(np.diff(keys[part], prepend=np.uint64(0))), _packed(counts[part])))
         kinds = (pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
         return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["owner", "block", "kind", "keys", "counts"])
@@ -190,7 +189,8 @@ def score_documents(docs: DataFrame, block_chars: int = 8_000_000) -> DataFrame:
     blocks = chars // block_chars + 1
     dealt = docs.select("doc_id", "text", F.coalesce("learned", F.lit(False)).alias("learned"),
                         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"))
-    totals = settled(_count(dealt))
+    # As the corpus grows so do the owners, and each keeps about four blocks' keys.
+    totals = settled(_count(dealt, 1 << max(8, (int(blocks) // 4).bit_length())))
     tokens, distinct = (int(x or 0) for x in totals.filter("block = -1").agg(F.sum("tokens"), F.sum("distinct")).first())
     answers = totals.filter("block >= 0").select("block", "owner", "kind", "counts")
     some = F.col("block") % 20 == 0  # one block in twenty sets the weights
