@@ -81,3 +81,10 @@ def test_leaks_are_found_word_by_word_and_rephrased(spark, make_docs):
     for block in (5000, 15):
         leaks = decontamination.find_leaks(make_docs(rows), benchmark, block=block).collect()
         assert {(r.doc_id, r.item_id) for r in leaks} == {(100, 7), (101, 9), (102, 3)}
+
+
+def test_no_copy_is_lost_in_a_benchmark_of_thousands(spark, make_docs):
+    items = [(k, prose(5000 + k, 30)) for k in range(3000)]
+    rows = [(k, f"{prose(k, 50)} {items[50 * k][1]} {prose(100 + k, 50)}") for k in range(60)]
+    leaks = decontamination.find_leaks(make_docs(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in leaks} == {(k, 50 * k) for k in range(60)}

@@ -4,7 +4,9 @@ Items are cut into passages, weighted by TF-IDF with document frequencies of
 the whole corpus, and turned into latent vectors by a randomised singular
 value decomposition whose matrix products run as Spark jobs.  The space is
 fitted to the benchmark's passages: it keeps what tells items apart, where one
-fitted to the corpus would keep what most texts have in common.
+fitted to the corpus would keep what most texts have in common.  A space holds
+no more passages than it has dimensions, so none of them loses by the
+projection; larger benchmarks get more spaces.
 
 Every document is then read once, in overlapping windows.  Windows whose
 cosine with a passage is large enough are candidates; most windows are ruled
@@ -13,7 +15,7 @@ counts if the longest common subsequence of words covers most of the item, or
 half of it and the item's answer stands there as well.
 
 Benchmarks of any size are searched in blocks of ``block`` items, so what is
-broadcast is bounded."""
+broadcast is bounded.  A block takes one pass over the documents."""
 
 from __future__ import annotations
 
@@ -128,36 +130,41 @@ def latent_basis(spark: SparkSession, passages: list[tuple[list[int], list[float
 
 @dataclass
 class LatentIndex:
-    """The passages of a block of items in latent space, and what turns a
-    document's windows into vectors of that space."""
+    """The passages of a block of items in latent spaces, and what turns a
+    document's windows into vectors of those spaces.
+
+    A space is a tuple: for each word its row in the basis (-1 if none of the
+    space's passages has it), the basis, the passages' vectors, and the item
+    each passage belongs to."""
 
     items: list[tuple[int, str, str | None]]
     vocabulary: dict[str, int]
     weights: np.ndarray  # per word; the last one stands for all words no item has
-    basis: np.ndarray
-    passages: np.ndarray
-    owners: np.ndarray  # the item each passage belongs to
+    spaces: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
     def candidates(self, words: list[str], cosine: float) -> dict[int, list[tuple[float, int]]]:
         """For each item the windows (cosine, first word) that are similar."""
         ids = np.fromiter((self.vocabulary.get(w, -1) for w in words), np.int64, len(words))
-        squares = self.weights[ids] ** 2
+        weights = self.weights[ids]
         starts = np.arange(0, max(len(words) - WINDOW + STRIDE, 1), STRIDE)
         ends = np.minimum(starts + WINDOW, len(words))
-        every = np.concatenate([[0], np.cumsum(squares)])
-        known = np.concatenate([[0], np.cumsum(np.where(ids >= 0, squares, 0))])
+        every = np.concatenate([[0], np.cumsum(weights ** 2)])
         norms = every[ends] - every[starts]
-        likely = np.flatnonzero(known[ends] - known[starts] >= cosine ** 2 * norms)
         found: dict[int, list[tuple[float, int]]] = {}
-        for at in range(0, len(likely), 256):
-            part = likely[at:at + 256]
-            places = starts[part][:, None] + np.arange(WINDOW)
-            own = np.where(places < ends[part][:, None], ids[np.minimum(places, len(ids) - 1)], -1)
-            factors = np.where(own >= 0, self.weights[own], 0).astype(np.float32)
-            vectors = np.einsum("ij,ijk->ik", factors, self.basis[own])
-            similar = vectors @ self.passages.T / np.sqrt(np.maximum(norms[part], 1e-9))[:, None]
-            for k, passage in zip(*np.nonzero(similar >= cosine)):
-                found.setdefault(int(self.owners[passage]), []).append((float(similar[k, passage]), int(starts[part[k]])))
+        for rows, basis, passages, owners in self.spaces:
+            own = rows[ids]
+            factors = np.where(own >= 0, weights, 0)
+            known = np.concatenate([[0], np.cumsum(factors ** 2)])
+            likely = np.flatnonzero(known[ends] - known[starts] >= cosine ** 2 * norms)
+            for at in range(0, len(likely), 256):
+                part = likely[at:at + 256]
+                places = starts[part][:, None] + np.arange(WINDOW)
+                inside = places < ends[part][:, None]
+                places = np.minimum(places, len(ids) - 1)
+                vectors = np.einsum("ij,ijk->ik", np.where(inside, factors[places], 0).astype(np.float32), basis[own[places]])
+                similar = vectors @ passages.T / np.sqrt(np.maximum(norms[part], 1e-9))[:, None]
+                for k, passage in zip(*np.nonzero(similar >= cosine)):
+                    found.setdefault(int(owners[passage]), []).append((float(similar[k, passage]), int(starts[part[k]])))
         return found
 
 
@@ -174,17 +181,30 @@ def build_index(docs: DataFrame, items: list[tuple[int, str, str | None]], rank:
             row = np.array([n * weights[w] for w, n in counts.items()])
             rows.append((list(counts), (row / np.linalg.norm(row)).tolist()))
             owners.append(k)
-    basis = latent_basis(docs.sparkSession, rows, len(vocabulary), rank)
-    passages = np.array([np.array(weights) @ basis[own] for own, weights in rows], np.float32)
-    passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
-    return LatentIndex(items, vocabulary, weights, basis, passages, np.array(owners))
+    spaces = [_latent_space(docs.sparkSession, rows[at:at + rank], np.array(owners[at:at + rank]), len(vocabulary), rank)
+              for at in range(0, len(rows), rank)]
+    return LatentIndex(items, vocabulary, weights, spaces)
+
+
+def _latent_space(spark: SparkSession, passages: list[tuple[list[int], list[float]]], owners: np.ndarray, words: int,
+                  rank: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A space of LatentIndex, fitted to ``passages`` (word numbers and weights)."""
+    known = np.unique(np.concatenate([own for own, _ in passages]))
+    rows = np.full(words + 1, -1, np.int32)
+    rows[known] = np.arange(len(known))
+    passages = [(rows[own].tolist(), weights) for own, weights in passages]
+    basis = latent_basis(spark, passages, len(known), rank)
+    vectors = np.array([np.array(weights) @ basis[own] for own, weights in passages], np.float32)
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    return rows, basis, vectors, owners
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.3, covered: float = 0.7, rank: int = 256,
                block: int = 5000) -> DataFrame:
     """Every document and benchmark item it repeats: doc_id, item_id, cosine of
     the window that shows it, the share of the item's words covered in order,
-    whether the answer is there, and the window's first word.
+    whether the answer is there, and the window's first word.  ``rank`` is the
+    number of dimensions of a latent space and of passages in it.
 
     ``benchmark`` has item_id, text and perhaps answer.  Items and documents
     without words match nothing; rows that repeat an id are searched one by
