@@ -58,6 +58,12 @@ def test_language_model_against_counting(make_docs):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_scores_do_not_depend_on_the_number_of_blocks(make_docs):
+    docs = make_docs([(k, prose(k % 35, 40)) for k in range(100)]).withColumn("learned", F.col("doc_id") < 80)
+    one, many = ({r.doc_id: r.score for r in language_model.score_documents(docs, block_chars=n).collect()} for n in (10 ** 6, 1000))
+    assert all(math.isclose(one[k], many[k], rel_tol=1e-6) for k in one)
+
+
 def test_shards_are_even_and_keep_groups(make_docs):
     rows = [(k, f"group {k % 50}" if k < 300 else "hot" if k < 700 else prose(k, 5)) for k in range(1203)]
     placed = sharding.shard_documents(make_docs(rows), 8).toPandas()

@@ -193,8 +193,7 @@ def score_documents(docs: DataFrame, block_chars: int = 8_000_000) -> DataFrame:
     totals = settled(_count(dealt, 1 << max(8, (int(blocks) // 4).bit_length())))
     tokens, distinct = (int(x or 0) for x in totals.filter("block = -1").agg(F.sum("tokens"), F.sum("distinct")).first())
     answers = totals.filter("block >= 0").select("block", "owner", "kind", "counts")
-    some = F.col("block") % 20 == 0  # one block in twenty sets the weights
-    weights = _learn_weights(dealt.filter(some), answers.filter(some), tokens, distinct)
+    weights = _learn_weights(dealt, answers, tokens, distinct)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         block, words, pairs = _known(table, answers)
