@@ -2,7 +2,10 @@
 
 Each stage reads what the one before has written: documents that a classifier
 finds toxic go, then all but one of equal and of nearly equal texts, then
-documents that repeat a benchmark, and the rest is packed into sequences."""
+documents that repeat a benchmark, and the rest is packed into sequences.
+
+Ids may be missing or shared by different texts.  So the first stage gives each
+row a key, which is stored with it until the last documents are dropped."""
 
 from __future__ import annotations
 
@@ -14,13 +17,15 @@ from trendlake.llm.exact_dedup import drop_duplicates
 from trendlake.llm.packing import pack_documents
 from trendlake.llm.simhash import near_duplicate_groups
 from trendlake.llm.toxicity import fit_toxicity
-from trendlake.session import scratch_path
+from trendlake.session import scratch_path, settled
+
+KEY = "_stored_row"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what scores below 0.5 with a model fitted to the folder's labels."""
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return model.scored(docs).filter("score < 0.5").select("row.*")
+    return model.scored(docs).filter("score < 0.5").select("row.*").withColumn(KEY, F.monotonically_increasing_id())
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,14 +34,22 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = near_duplicate_groups(docs, words=4, distance=4)
-    return _without(docs, groups.filter("doc_id != component_id"))
+    """Keep the document with the smallest id of each group of near copies; one
+    without an id only if none of them has any."""
+    rows = _keyed(docs)
+    groups = near_duplicate_groups(rows.select(F.col(KEY).alias("doc_id"), "text"), words=4, distance=4)
+    members = groups.select(F.col("doc_id").alias(KEY), "component_id").join(rows.select(KEY, "doc_id"), KEY)
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", KEY)).alias("first")).select(f"first.{KEY}")
+    kept = _without(rows, members.join(first, KEY, "left_anti"))
+    return kept if KEY in docs.columns else kept.drop(KEY)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that repeat no benchmark item."""
-    return _without(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    rows = _keyed(docs)
+    leaks = find_leaks(rows.select(F.col(KEY).alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return _without(rows, leaks.withColumnRenamed("doc_id", KEY)).drop(KEY)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,10 +57,15 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_documents(docs)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is not among ``dropped``; null ids stay."""
-    gone = dropped.select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row that stays the same when read again."""
+    return docs if KEY in docs.columns else settled(docs.withColumn(KEY, F.monotonically_increasing_id()))
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Those of ``rows`` whose key is not among ``dropped``."""
+    gone = dropped.select(F.col(KEY).alias("gone")).distinct()
+    return rows.join(gone, rows[KEY] == gone["gone"], "left_anti")
 
 
 STAGES = [
