@@ -43,6 +43,11 @@ def test_obfuscated_hits_and_second_persons_count():
     assert values["hits near a second person"] > 0 and values["obfuscated hits"] > 0 and values["hits"] > 0
 
 
+def test_words_in_capitals_count_in_any_text():
+    for text, share in (("quiet words and one GROBNAK", 1 / 5), ("ALL BUT one", 2 / 3), ("none at all", 0)):
+        assert dict(zip(toxicity.FEATURES, toxicity.features(text, {}, frozenset())))["words in capitals"] == share
+
+
 def test_language_model_against_counting(make_docs):
     rows = [(k, prose(k % 35, 40)) for k in range(100)] + [(200, None)]
     got = language_model.score_documents(make_docs(rows).withColumn("learned", F.col("doc_id") < 80), block_chars=3000).collect()

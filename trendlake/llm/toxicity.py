@@ -75,7 +75,7 @@ def features(text: str | None, lexicon: dict[str, float], heads: frozenset[str])
     code = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     ascii_upper = np.count_nonzero((code >= 65) & (code <= 90))
     ascii_lower = np.count_nonzero((code >= 97) & (code <= 122))
-    shouted = sum(map(str.isupper, text.split())) if ascii_upper > ascii_lower else 0
+    shouted = sum(map(str.isupper, text.split()))
     calls = np.count_nonzero((code == 33) | (code == 63))
     marks = np.count_nonzero((code > 32) & (code < 127)) - ascii_upper - ascii_lower - np.count_nonzero((code >= 48) & (code <= 57))
     n, chars = max(len(words), 1), max(len(code), 1)
