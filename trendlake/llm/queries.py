@@ -5,11 +5,14 @@ of the operators' results, one row per document, span or conversation."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from trendlake.llm import chat, decontamination, exact_dedup, language, language_model, packing, sharding, simhash, token_files, toxicity
+from trendlake.llm import (chat, decontamination, exact_dedup, language, language_model, packing, sharding, simhash,
+                           token_files, toxicity, url_templates, vector_codes)
 from trendlake.llm.common import fold, read_table
-from trendlake.session import scratch_path
+from trendlake.session import scratch_path, settled
 
 
 def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +83,22 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 10) == 0
     return language_model.score_documents(docs.withColumn("learned", ~held_out)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host, path and verdict: by a rule, or else by what the
+    rules teach about its host's paths."""
+    return url_templates.judge_urls(read_table(spark, folder, "pages"), allow=["org/", "com/fr/"],
+                                    block=["example.org/es/", "example.org/en/1", "com/de/"])
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector's code and error, the error of all with its label,
+    and a checksum of the codebooks."""
+    vectors = read_table(spark, folder, "embeddings")
+    books = vector_codes.learn_codebooks(vectors, parts=8, entries=16, rounds=6)
+    rows = settled(vector_codes.encode_vectors(vectors, books).select("row.vec_id", "code", "error", "row.label"))
+    labels = rows.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
+    checksum = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return rows.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(checksum).alias("codebooks_sha256"))
