@@ -61,10 +61,29 @@ def test_odd_documents_give_the_same_items_everywhere(spark, scratch):
         for found in (bronze[day], stream[day]):
             assert [i["id"] for i in json.loads(found.items_json or "[]")] == ids, text
             assert (found._corrupt_record is None) == bool(ids)
-        assert bronze[day].items_json == stream[day].items_json
+        assert bronze[day] == stream[day]
     assert silver["2024-03-08"].view_count == 0  # a line break is no part of a number
 
 
+def test_numbers_are_stored_and_counted_as_landed(spark, scratch):
+    """Made-up documents whose counters are texts, whole numbers and fractions:
+    all on one day, and on another day whole numbers alone."""
+    views = ["12", 7, 7.5, 3.0, 10**18, 10**30, -4, True, None, {"n": 1}]
+    cases = [("2024-03-01", item(f"v{k}", views=v, likes=k)) for k, v in enumerate(views)] + [("2024-03-02", item("v1", views=9))]
+    rows = landing(spark, [(PATH.format(d=day, k=k), day, body(one)) for k, (day, one) in enumerate(cases)])
+    lake = Lake(scratch, db="landed_numbers")
+    write_landing(rows, lake.landing).count()
+    runs.run_days(spark, lake, ["2024-03-01", "2024-03-02"], NOW, "api", build_marts=False, maintain=False)
+    bronze = m.read_bronze(spark, lake)
+    stored = {i["id"] + r._batch_date: i["statistics"].get("viewCount") for r in bronze.collect() for i in json.loads(r.items_json)}
+    assert stored == {one["id"] + day: one["statistics"].get("viewCount") for day, one in cases}
+    assert sorted(bronze.collect()) == sorted(bronze_stream(rows, NOW, "api").collect())
+    direct = silver_transform(rows, NOW)
+    assert sorted(m.read_silver(spark, lake).collect()) == sorted(direct.select(*m.read_silver(spark, lake).columns).collect())
+    counted = {r.video_id: r.view_count for r in direct.collect() if r._batch_date == "2024-03-01"}
+    assert counted == {"v0": 12, "v1": 7, "v2": 0, "v3": 0, "v4": 10**18, "v5": 0, "v6": -4, "v7": 0, "v8": 0, "v9": 0}
+
+
 @pytest.fixture(scope="module")
 def snaps(spark, data_dir):
     return conform(feed_table(spark, f"{data_dir}/sf0.01", "video_snapshots"), SILVER_SCHEMA)

@@ -17,6 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from trendlake.operators.quality import CheckFailed
 from trendlake.plans import maintenance, runs
 from trendlake.plans.lake import Lake
 from trendlake.session import build_session
@@ -34,7 +35,7 @@ def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="trendlake")
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit or local[*])")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("run-day", "backfill", "maintain", "alerts"):
+    for name in ("run-day", "backfill", "catch-up", "maintain", "check-ids", "alerts"):
         p = sub.add_parser(name)
         p.add_argument("--lake", required=True, help="lake root on shared storage")
         p.add_argument("--now", default=None, help="run time, ISO format (default: now, UTC)")
@@ -58,6 +59,12 @@ def main(argv=None) -> int:
         runs.backfill(spark, lake, _days(spark, lake, args.first, args.last), now, args.source, args.days_per_run)
     elif args.command == "maintain":
         maintenance.maintain_silver(spark, lake)
+    elif args.command == "check-ids":
+        try:
+            runs.check_ids(spark, lake, now).show()
+        except CheckFailed as failed:
+            print(failed, file=sys.stderr)
+            return 1
     elif args.command == "alerts":
         from trendlake.streaming import jobs
         jobs.run(jobs.start_alerts(spark, args.metrics, f"{lake.root}/alerts", f"{lake.root}/_checkpoints/alerts",

@@ -1,12 +1,14 @@
 """Canonical JSON text of a document's ``items`` array, as a pandas UDF.
 
-Used where no schema can be inferred ahead of time (a stream): keys sorted
-at every level, null fields dropped, compact separators, non-ASCII kept,
-control characters escaped in the same form as Spark's ``to_json``.
+Used where no schema fits all items, or none can be inferred ahead of time (a
+stream): keys sorted at every level, null fields dropped, compact separators,
+numbers as landed, non-ASCII kept, control characters escaped in the same form
+as Spark's ``to_json``.
 """
 
 import json
 import re
+from json.encoder import encode_basestring
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -17,26 +19,34 @@ _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 _LOWER_HEX = re.compile(r"(?<!\\)((?:\\\\)*)\\u00([0-9a-f]{2})")
 
 
-def _strip_nulls(node):
+class _Number(str):
+    """A number's text, which is written as it was read."""
+
+
+def _not_json(name):
+    raise ValueError(name)
+
+
+def _text(node):
     if isinstance(node, dict):
-        return {k: _strip_nulls(v) for k, v in node.items() if v is not None}
+        return "{" + ",".join(f"{encode_basestring(k)}:{_text(v)}" for k, v in sorted(node.items()) if v is not None) + "}"
     if isinstance(node, list):
-        return [_strip_nulls(v) for v in node]
-    return node
+        return "[" + ",".join(map(_text, node)) + "]"
+    if isinstance(node, _Number):
+        return str(node)
+    return encode_basestring(node) if isinstance(node, str) else {None: "null", True: "true", False: "false"}[node]
 
 
 def canonical_items(body):
     """Canonical JSON of ``items`` of an object document; None when the body
     is not a JSON object or has no (or a null) ``items``."""
     try:
-        doc = json.loads(body)
+        doc = json.loads(body, parse_int=_Number, parse_float=_Number, parse_constant=_not_json)
     except (ValueError, TypeError):
         return None
     if not isinstance(doc, dict) or doc.get("items") is None:
         return None
-    text = json.dumps(_strip_nulls(doc["items"]), sort_keys=True, separators=(",", ":"),
-                      ensure_ascii=False)
-    text = _LONE_SURROGATE.sub("?", text)
+    text = _LONE_SURROGATE.sub("?", _text(doc["items"]))
     return _LOWER_HEX.sub(lambda m: m.group(1) + "\\u00" + m.group(2).upper(), text)
 
 

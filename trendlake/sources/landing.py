@@ -12,16 +12,16 @@ from __future__ import annotations
 import posixpath
 import re
 from collections.abc import Iterator
-from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException, ParseException
 
+from trendlake.functions.canonical_json import items_json
 from trendlake.operators.documents import parse_body
-from trendlake.schemas import CORRUPT, DOCUMENT_COLUMNS
+from trendlake.schemas import CORRUPT, DOCUMENT_COLUMNS, S
 from trendlake.sources.tables import filesystem_of, qualified, spread
 
 WRITE_RESULT = T.StructType([
@@ -31,6 +31,16 @@ WRITE_RESULT = T.StructType([
 ])
 
 
+# A document's top-level fields but its items, all read as text.
+_ENVELOPE = T.StructType([T.StructField(name, kind) for name, kind in [
+    ("kind", S), ("etag", S), ("nextPageToken", S),
+    ("pageInfo", T.StructType([T.StructField("totalResults", S), T.StructField("resultsPerPage", S)])),
+    ("error", T.StructType([T.StructField("code", S), T.StructField("message", S)]))]])
+# The field that a column comes from, where their names differ.
+_TOP_LEVEL = {"items_json": "items", "page_total_results": "pageInfo", "page_results_per_page": "pageInfo",
+              "next_page_token": "nextPageToken", "error_code": "error", "error_message": "error"}
+
+
 class LandingFolderMissing(FileNotFoundError):
     """The landing folder of a requested day does not exist."""
 
@@ -103,8 +113,15 @@ def _json_inference_types(ddl: str) -> str:
 
 
 def _schema_of(ddl: str | None) -> T.StructType:
+    """The schema in a variant's DDL.  ``items`` is a plain string if their
+    values would change in typed columns: where types are mixed or numbers have
+    fractions."""
     parsed = T.DataType.fromDDL(_json_inference_types(ddl)) if ddl else None
     fields = [f for f in parsed.fields if f.name != CORRUPT] if isinstance(parsed, T.StructType) else []
+    landed = T.DataType.fromDDL(re.sub(r"\bOBJECT<", "STRUCT<", ddl)) if fields else None
+    for f in fields:
+        if f.name == "items" and re.search("variant|decimal|double|float", landed["items"].dataType.simpleString()):
+            f.dataType = T.StringType()
     return T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
 
 
@@ -127,7 +144,8 @@ def infer_document_schema(files: DataFrame, body: str = "body") -> T.StructType:
         # Keys the DDL form cannot carry: let Spark's JSON reader infer
         # the schema from the same bodies instead.
         parsed = files.sparkSession.read.json(objects.select(body).rdd.map(lambda r: r[0])).schema
-        return T.StructType([f for f in parsed.fields if f.name != CORRUPT] + [T.StructField(CORRUPT, T.StringType())])
+        return T.StructType([T.StructField("items", T.StringType()) if f.name == "items" else f
+                             for f in parsed.fields if f.name != CORRUPT] + [T.StructField(CORRUPT, T.StringType())])
 
 
 def infer_day_schema(spark: SparkSession, root: str, days) -> T.StructType:
@@ -136,69 +154,45 @@ def infer_day_schema(spark: SparkSession, root: str, days) -> T.StructType:
 
 
 def scan_days(spark: SparkSession, root: str, days) -> DataFrame:
-    """The documents of several day folders (see ``scan_documents``), each
-    read with the schema of its own day, so that an odd value on one day
-    changes no other.  All schemas come from one job, a row per day."""
+    """The documents of several day folders (see ``scan_documents``), with one
+    schema inferred from all of them."""
     files = read_day_files(spark, root, days)
-    found = _objects(files, "body").groupBy("batch_date").agg(
-        F.expr("schema_of_variant_agg(try_parse_json(body))").alias("ddl")).collect()
-    ddls = {r.batch_date: r.ddl for r in found}
-    scans = []
-    for day in sorted(days):
-        own = read_day_files(spark, root, day)
-        try:
-            schema = _schema_of(ddls.get(day))
-        except ParseException:
-            schema = infer_document_schema(own)
-        scans.append(scan_documents(own, schema))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
-
-
-def _field(schema: T.StructType, *path):
-    node = schema
-    for name in path:
-        if not isinstance(node, T.StructType) or name not in node.fieldNames():
-            return None
-        node = node[name].dataType
-    return node
+    return scan_documents(files, infer_document_schema(files))
+
+
+def document_columns(body: Column, items: Column) -> dict[str, Column]:
+    """A document's columns; all but the last are null when ``body`` is not a
+    JSON object.  Top-level values are read as text first, so that one of another
+    type than usual changes no other.  ``items`` is the text of its items."""
+    doc = parse_body(body, _ENVELOPE)
+    ok = doc.isNotNull()
+    columns = {
+        "kind": doc["kind"], "etag": doc["etag"], "items_json": items,
+        "page_total_results": doc["pageInfo"]["totalResults"].try_cast("long"),
+        "page_results_per_page": doc["pageInfo"]["resultsPerPage"].try_cast("long"),
+        "next_page_token": doc["nextPageToken"],
+        "error_code": doc["error"]["code"].try_cast("long"), "error_message": doc["error"]["message"]}
+    return {**{name: F.when(ok, value) for name, value in columns.items()}, CORRUPT: F.when(~ok, body)}
 
 
 def scan_documents(files: DataFrame, schema: T.StructType) -> DataFrame:
     """One row per non-empty file: the document's top-level fields flattened,
-    ``items`` as canonical JSON (keys sorted, nulls omitted, compact), and
-    the body in ``_corrupt_record`` when it is not a JSON object.
+    ``items`` as canonical JSON (keys sorted, nulls omitted, compact, values as
+    landed), and the body in ``_corrupt_record`` when it is not a JSON object.
 
     Only columns the inferred schema carries are produced; absent ones are
-    added as nulls by ``conform`` or by schema merging on read, which is how
-    fields first seen on a later day appear."""
-    doc = parse_body(F.col("body"), schema)
-    ok = doc.isNotNull()
-
-    def pick(expr):
-        return F.when(ok, expr)
-
-    cols = {}
-    if _field(schema, "kind") is not None:
-        cols["kind"] = pick(doc["kind"]).cast("string")
-    if _field(schema, "etag") is not None:
-        cols["etag"] = pick(doc["etag"]).cast("string")
-    if _field(schema, "items") is not None:
-        cols["items_json"] = pick(F.when(doc["items"].isNotNull(),
-                                         F.to_json(doc["items"], {"ignoreNullFields": "true"})))
-    if _field(schema, "pageInfo", "totalResults") is not None:
-        cols["page_total_results"] = pick(doc["pageInfo"]["totalResults"]).try_cast("long")
-    if _field(schema, "pageInfo", "resultsPerPage") is not None:
-        cols["page_results_per_page"] = pick(doc["pageInfo"]["resultsPerPage"]).try_cast("long")
-    if _field(schema, "nextPageToken") is not None:
-        cols["next_page_token"] = pick(doc["nextPageToken"]).cast("string")
-    if _field(schema, "error", "code") is not None:
-        cols["error_code"] = pick(doc["error"]["code"]).try_cast("long")
-    if _field(schema, "error", "message") is not None:
-        cols["error_message"] = pick(doc["error"]["message"]).cast("string")
-    cols[CORRUPT] = F.when(~ok, F.col("body"))
+    added as nulls by ``with_document_columns`` or by schema merging on read,
+    which is how fields first seen on a later day appear.  Items are typed and
+    written again by Spark where that keeps all values, and else by Python."""
+    body, items = F.col("body"), F.lit(None).cast("string")
+    if "items" in schema.names:
+        kind = schema["items"].dataType
+        typed = parse_body(body, T.StructType([T.StructField("items", kind)]))["items"]
+        items = items_json(body) if kind == T.StringType() else F.when(typed.isNotNull(), F.to_json(typed, {"ignoreNullFields": "true"}))
+    columns = document_columns(body, items)
+    present = [name for name in columns if _TOP_LEVEL.get(name, name) in [*schema.names, CORRUPT]]
     keep = [c for c in ("file_path", "batch_date") if c in files.columns]
-    return (files.where(F.col("body") != "")
-            .select(*keep, *[e.alias(n) for n, e in cols.items()]))
+    return files.where(body != "").select(*keep, *[columns[name].alias(name) for name in present])
 
 
 def with_document_columns(documents: DataFrame, keep=("file_path",)) -> DataFrame:

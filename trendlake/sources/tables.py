@@ -194,10 +194,3 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder that the calling job created earlier in the
-    same run (never a table path passed in by a caller)."""
-    files, at = _hadoop(spark, path)
-    files.delete(at, True)
