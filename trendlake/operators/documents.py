@@ -62,16 +62,17 @@ def parsed_documents(landing: DataFrame, body: str = "body") -> DataFrame:
     return landing.withColumn("doc", parse_body(F.col(body)))
 
 
-def landed_items(landing: DataFrame, keep=("file_path", "batch_date")) -> DataFrame:
+def landed_items(landing: DataFrame, keep=("file_path", "batch_date"), schema: T.StructType = DOCUMENT_SCHEMA) -> DataFrame:
     """One row per element of ``items`` of every parseable document.
 
     Null or empty arrays yield nothing; null ids and repeated items are kept.
+    ``schema`` names the fields to read.
     Only the columns in ``keep`` and ``item`` leave this operator, so the
     body is dropped right after parsing.  The outer explode plus a position
     filter keeps Spark from inferring extra filters that would parse each
     body again.
     """
-    doc = parse_body(F.col("body"))
+    doc = parse_body(F.col("body"), schema)
     return (landing.select(*keep, F.posexplode_outer(doc["items"]).alias("_pos", "item"))
             .where(F.col("_pos").isNotNull()).drop("_pos"))
 

@@ -205,15 +205,19 @@ def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Bernoulli sample: each row kept independently with ``fraction``.
 
     A seeded hash of the row decides, so the sample is the same however the
-    input is split.  Rows without a video id can repeat exactly; they are
-    numbered, so that repeats are drawn one by one."""
+    input is split.  Exact repeats are numbered, so that they are drawn one by
+    one; only they are shuffled whole."""
+    columns = df.columns
+
     def drawn(number) -> F.Column:
-        return F.pmod(F.xxhash64(*df.columns, number, F.lit(seed)), F.lit(1 << 40)) < int(fraction * (1 << 40))
+        return F.pmod(F.xxhash64(*columns, number, F.lit(seed)), F.lit(1 << 40)) < int(fraction * (1 << 40))
 
-    same = Window.partitionBy("_h").orderBy("_h")
-    unnamed = df.where(F.col("video_id").isNull()).withColumn("_h", F.xxhash64(*df.columns)).withColumn(
-        "_n", F.row_number().over(same))
-    return _with_id(df).where(drawn(F.lit(1))).unionByName(unnamed.where(drawn(F.col("_n"))).drop("_h", "_n"))
+    hashed = df.withColumn("_h", F.xxhash64(*columns))
+    repeated = hashed.groupBy("_h").count().where("count > 1").select("_h")
+    numbered = hashed.join(repeated, "_h", "left_semi").withColumn(
+        "_n", F.row_number().over(Window.partitionBy("_h").orderBy("_h")))
+    return hashed.where(drawn(F.lit(1))).join(repeated, "_h", "left_anti").select(*columns).unionByName(
+        numbered.where(drawn(F.col("_n"))).select(*columns))
 
 
 def merge_changes(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -262,3 +266,28 @@ def weekly_channel_churn(silver: DataFrame) -> DataFrame:
                    F.count_if(F.col("is") & F.col("was")).alias("returning_channels")))
     return counted.select(F.date_format("week", "yyyy-MM-dd").alias("week_start"), "channels",
                           "new_channels", "returning_channels", "dropped_channels")
+
+
+def category_mix(snapshots: DataFrame) -> DataFrame:
+    """Per channel and month, the share of its rows in each category and its
+    change since the channel's previous month with rows.  A category that the
+    channel had then and no longer has gives a row with 0.
+
+    Each cell is counted for its own month and carried to the channel's next
+    one, so one aggregation brings both together."""
+    month = ["channel_id", "month"]
+    cells = snapshots.where(F.col("channel_id").isNotNull()).groupBy(
+        "channel_id", F.substring(DAY, 1, 7).alias("month"), "category_id").agg(F.count("*").alias("rows"))
+    # A channel has one row per calendar month here.
+    months = cells.groupBy(*month).agg(F.sum("rows").alias("all")).withColumns({
+        "next": F.lead("month").over(Window.partitionBy("channel_id").orderBy("month")),
+        "first": F.row_number().over(Window.partitionBy("channel_id").orderBy("month")) == 1})
+    shares = cells.join(months, month).withColumn("share", F.col("rows") / F.col("all"))
+    own = F.struct("month", "rows", "share", F.lit(0.0).alias("before"), "first")
+    carried = F.struct(F.col("next").alias("month"), F.lit(0).cast("long").alias("rows"), F.lit(0.0).alias("share"),
+                       F.col("share").alias("before"), F.lit(False).alias("first"))
+    both = shares.select("channel_id", "category_id", F.explode(F.array(own, carried)).alias("of")).where("of.month IS NOT NULL")
+    return both.groupBy("channel_id", "of.month", "category_id").agg(
+        F.sum("of.rows").alias("rows"), F.sum("of.share").alias("share"), F.sum("of.before").alias("before"),
+        F.max("of.first").alias("first")).select(
+        *month, "category_id", "rows", "share", F.when(~F.col("first"), F.col("share") - F.col("before")).alias("share_change"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.operators import (
-    alerts, approx, jobs, landing_reports, marts, silver, snapshots, storage,
+    alerts, approx, jobs, landing_reports, marts, pages, silver, snapshots, storage, text_reports,
 )
 from trendlake.session import configure, settled
 from trendlake.sources.tables import feed_table, spread
@@ -427,3 +427,23 @@ def channel_weekly_churn(spark, root):
 def video_growth_by_region(spark, root):
     gains = snapshots.view_gain(_snap(spark, root))
     return landing_reports.region_view_growth(_landing(spark, root), gains)
+
+
+def fetch_gap_report(spark, root):
+    return pages.fetch_gaps(_landing(spark, root))
+
+
+def retry_counter_drift(spark, root):
+    return pages.retry_drift(_landing(spark, root))
+
+
+def title_term_trends(spark, root):
+    return text_reports.term_trends(_snap(spark, root))
+
+
+def description_link_report(spark, root):
+    return text_reports.description_links(_landing(spark, root))
+
+
+def channel_category_mix(spark, root):
+    return snapshots.category_mix(_snap(spark, root))
