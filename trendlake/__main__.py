@@ -18,9 +18,10 @@ import sys
 from pyspark.sql import SparkSession
 
 from trendlake.operators.quality import CheckFailed
-from trendlake.plans import maintenance, runs
+from trendlake.plans import catchup, maintenance, regions, runs
 from trendlake.plans.lake import Lake
 from trendlake.session import build_session
+from trendlake.sources.landing import read_day_files
 from trendlake.sources.tables import folder_names
 
 
@@ -35,12 +36,12 @@ def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="trendlake")
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit or local[*])")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("run-day", "backfill", "catch-up", "maintain", "check-ids", "alerts"):
+    for name in ("run-day", "backfill", "catch-up", "regions", "maintain", "check-ids", "alerts"):
         p = sub.add_parser(name)
         p.add_argument("--lake", required=True, help="lake root on shared storage")
         p.add_argument("--now", default=None, help="run time, ISO format (default: now, UTC)")
         p.add_argument("--source", default="video_api")
-        if name == "run-day":
+        if name in ("run-day", "regions"):
             p.add_argument("--day", required=True)
         if name == "backfill":
             p.add_argument("--from", dest="first", default=None)
@@ -57,6 +58,11 @@ def main(argv=None) -> int:
         runs.run_day(spark, lake, args.day, now, args.source)
     elif args.command == "backfill":
         runs.backfill(spark, lake, _days(spark, lake, args.first, args.last), now, args.source, args.days_per_run)
+    elif args.command == "catch-up":
+        catchup.catch_up(spark, lake, now, args.source).show()
+    elif args.command == "regions":
+        regions.merge_listings(spark, lake, read_day_files(spark, lake.landing, args.day))
+        regions.build_region_mart(spark, lake, now)
     elif args.command == "maintain":
         maintenance.maintain_silver(spark, lake)
     elif args.command == "check-ids":

@@ -210,9 +210,11 @@ def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     columns = df.columns
 
     def drawn(number) -> F.Column:
-        return F.pmod(F.xxhash64(*columns, number, F.lit(seed)), F.lit(1 << 40)) < int(fraction * (1 << 40))
+        return F.pmod(F.xxhash64("_h", number, F.lit(seed)), F.lit(1 << 40)) < int(fraction * (1 << 40))
 
-    hashed = df.withColumn("_h", F.xxhash64(*columns))
+    # Exploded, the hash is a column of its own to the optimizer.  As an expression
+    # of all columns it would be copied into ever more filters.
+    hashed = df.select("*", F.explode(F.array(F.xxhash64(*columns))).alias("_h"))
     repeated = hashed.groupBy("_h").count().where("count > 1").select("_h")
     numbered = hashed.join(repeated, "_h", "left_semi").withColumn(
         "_n", F.row_number().over(Window.partitionBy("_h").orderBy("_h")))

@@ -26,6 +26,10 @@ class Lake:
     def silver(self) -> str:
         return f"{self.root}/silver_videos"
 
+    @property
+    def listings(self) -> str:
+        return f"{self.root}/region_listings"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine/silver_null_ids"

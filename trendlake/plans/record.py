@@ -13,13 +13,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trendlake.plans.lake import Lake
-from trendlake.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
+from trendlake.schemas import BRONZE_SCHEMA, LISTING_SCHEMA, SILVER_SCHEMA
 from trendlake.sources.tables import append, path_exists, point_view, register
 
 SILVER = "silver_videos"
+LISTINGS = "region_listings"
+# Tables whose partition columns need their declared types; others describe themselves.
+_SCHEMAS = {SILVER: SILVER_SCHEMA, LISTINGS: LISTING_SCHEMA}
 _ENTRY = "table_name string, path string, partition_by array<string>, published_at timestamp, entry bigint"
 
 
@@ -60,8 +62,7 @@ def publish(spark: SparkSession, lake: Lake, name: str, path: str, now=None, par
 
 
 def _show(spark: SparkSession, lake: Lake, name: str, path: str) -> None:
-    schema: T.StructType | None = SILVER_SCHEMA if name == SILVER else None
-    point_view(spark, lake.db, name, path, schema, lake.catalog_location)
+    point_view(spark, lake.db, name, path, _SCHEMAS.get(name), lake.catalog_location)
 
 
 def reopen(spark: SparkSession, lake: Lake) -> dict[str, Version]:

@@ -83,6 +83,9 @@ SILVER_SCHEMA = T.StructType([
     T.StructField("_silver_processed_at", T.TimestampType()),
     T.StructField("_layer", S),
 ])
+# Which videos each region listed on each day.
+LISTING_SCHEMA = T.StructType([T.StructField("region", S)] + [SILVER_SCHEMA[name] for name in (
+    "_batch_date", "video_id", "channel_id", "view_count", "like_count", "engagement_rate")])
 SILVER_COLUMNS = SILVER_SCHEMA.fieldNames()
 SILVER_KEYS = ["video_id", "_batch_date"]
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import posixpath
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,19 +84,36 @@ def day_folder(root: str, day: str) -> str:
     return f"{root.rstrip('/')}/{day}"
 
 
+@contextmanager
+def _folders_needed(folders: list[str]) -> Iterator[None]:
+    """Say which day folders a scan needs when one of them does not exist."""
+    try:
+        yield
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            raise LandingFolderMissing(", ".join(folders)) from exc
+        raise
+
+
+def landed_files(spark: SparkSession, root: str, days=None) -> DataFrame:
+    """``(file_path, batch_date, landed_at)`` of the files in the raw zone, or in
+    the folders of ``days``.  Their contents are not read."""
+    folders = [f"{root.rstrip('/')}/*"] if days is None else [day_folder(root, d) for d in days]
+    with _folders_needed(folders):
+        found = spark.read.format("binaryFile").load(folders)
+    return found.select(F.col("path").alias("file_path"), F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("batch_date"),
+                        F.col("modificationTime").alias("landed_at"))
+
+
 def read_day_files(spark: SparkSession, root: str, days) -> DataFrame:
     """``(file_path, batch_date, body)`` for every file of the given day
     folders, each file read whole; ``batch_date`` is the folder's name.  A
     missing folder raises ``LandingFolderMissing``."""
     days = [days] if isinstance(days, str) else list(days)
     folders = [day_folder(root, d) for d in days]
-    try:
+    with _folders_needed(folders):
         raw = spark.read.option("wholetext", "true").text(folders)
         raw.schema  # resolves the paths now
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            raise LandingFolderMissing(", ".join(folders)) from exc
-        raise
     path = F.col("_metadata.file_path")
     return raw.select(path.alias("file_path"),
                       F.regexp_extract(path, r"([^/]+)/[^/]+$", 1).alias("batch_date"),
