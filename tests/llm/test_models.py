@@ -63,6 +63,51 @@ def test_language_model_against_counting(make_docs):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def plain_model(rows, learned):
+    """Log10 probabilities of all documents by the same model in dictionaries."""
+    split = {k: [""] + (text or "").lower().split() + [""] for k, text in rows}
+    words, pairs = Counter(), Counter()
+    for k in learned:
+        words.update(split[k][1:])
+        pairs.update(zip(split[k], split[k][1:]))
+    total, floor = words.total(), 1 / (len(words) + 1)
+
+    def shares(k, own_words, own_pairs):
+        for before, word in zip(split[k], split[k][1:]):
+            context = words[before] - own_words[before]
+            yield (context.bit_length(), (pairs[before, word] - own_pairs[before, word]) / max(context, 1),
+                   (words[word] - own_words[word]) / max(total - own_words.total(), 1))
+
+    def step(share):
+        return 2 ** (round(8 * math.log2(share)) / 8) if share else 0
+
+    seen = Counter((bucket, step(pair), step(word)) for k in learned
+                   for bucket, pair, word in shares(k, Counter(split[k][1:]), Counter(zip(split[k], split[k][1:]))))
+    weights = {bucket: [1 / 3] * 3 for bucket in range(65)}
+    for _ in range(50):
+        sums = {bucket: [0.0] * 3 for bucket in weights}
+        for (bucket, *own), times in seen.items():
+            parts = [w * c for w, c in zip(weights[bucket], [*own, floor])]
+            sums[bucket] = [s + times * p / sum(parts) for s, p in zip(sums[bucket], parts)]
+        mean = [sum(column) for column in zip(*sums.values())]
+        for bucket, own in sums.items():
+            own = [s + 5 * m / sum(mean) for s, m in zip(own, mean)]
+            own[0] *= bucket > 0
+            weights[bucket] = [s / sum(own) for s in own]
+    return {k: sum(math.log10(sum(w * c for w, c in zip(weights[bucket], (pair, word, floor))))
+                   for bucket, pair, word in shares(k, Counter(), Counter())) for k in split}
+
+
+def test_scores_are_those_of_a_plain_model(make_docs):
+    rows = [(k, prose(k % 70, 5 + k % 60)) for k in range(120)] + [
+        (200, None), (201, "\x00 \tÉ\x0b" + "long" * 30_000), (202, " New WORDS new words "), (203, "é" * 5), (204, "")]
+    learned = [k for k, _ in rows if k % 4]
+    docs = make_docs(rows).withColumn("learned", F.col("doc_id") % 4 != 0)
+    found = {r.doc_id: r.score for r in language_model.score_documents(docs, block_chars=2000).collect()}
+    expected = plain_model([(k, text and "".join(c.lower() if c < "\x7f" else c for c in text).replace("\x00", "0")) for k, text in rows], learned)
+    assert all(math.isclose(found[k], expected[k], rel_tol=1e-6) for k in expected)
+
+
 def test_scores_do_not_depend_on_the_number_of_blocks(make_docs):
     docs = make_docs([(k, prose(k % 35, 40)) for k in range(100)]).withColumn("learned", F.col("doc_id") < 80)
     one, many = ({r.doc_id: r.score for r in language_model.score_documents(docs, block_chars=n).collect()} for n in (10 ** 6, 1000))
