@@ -13,6 +13,7 @@ from brute import INT_RE, items_of
 from compare import same_rows
 from docs import body, item, landing
 from trendlake.operators import pages, snapshots, text_reports
+from trendlake.operators.quantiles import exact_quantiles
 from trendlake.plans import queries as q
 
 NAME = re.compile(r"(?:^|/)trending_[^_/]*_([^/]*)_p([0-9]+)_[0-9A-Fa-f]+\.json\Z")
@@ -206,3 +207,58 @@ def test_exact_repeats_are_sampled_one_by_one(spark):
     rows = spark.createDataFrame([(f"v{k // 2}",) for k in range(2000)], "video_id string").repartition(7)
     kept = Counter(r[0] for r in snapshots.sample_rows(rows, 0.5, 1).collect())
     assert 900 < kept.total() < 1100 and 400 < sum(n == 1 for n in kept.values()) < 600
+
+
+def _missing(rows, fields, days):
+    defaults = {"view_count": 0, "like_count": 0, "comment_count": 0, "definition": "unknown"}
+    total, missing = Counter(), Counter()
+    for day, *values in rows:
+        total[day] += 1
+        missing.update((day, name) for name, v in zip(fields, values) if v is None or v == defaults.get(name, ()))
+    for day in total:
+        before = [(dt.date.fromisoformat(day) - dt.timedelta(days=k)).isoformat() for k in range(1, days + 1)]
+        known = sum(total[d] for d in before)
+        for name in fields:
+            yield (day, name, total[day], missing[day, name], missing[day, name] / total[day],
+                   sum(missing[d, name] for d in before) / known if known else None)
+
+
+def test_missing_values_by_day(spark, folder):
+    fields = ["video_id", "published_at", "channel_id", "video_title", "channel_title", "category_id", "view_count",
+              "like_count", "comment_count", "duration", "definition"]
+    rows = _rows(folder, "video_snapshots", "_batch_date, " + ", ".join(fields))
+    for days in (1, 7):
+        ok, why = same_rows(q.missing_value_drift(spark, folder, days).collect(), list(_missing(rows, fields, days)))
+        assert ok, why
+
+
+def _quantile(values, share):
+    at = share * (len(values) - 1)
+    low = int(at)
+    return values[low] + (values[min(low + 1, len(values) - 1)] - values[low]) * (at - low)
+
+
+def test_view_quartiles_by_age(spark, folder):
+    best = defaultdict(dict)
+    for video, category, published, day, views in _rows(folder, "video_snapshots", "video_id, category_id, published_date, _batch_date, view_count"):
+        if video is not None and published is not None:
+            own = best[category, (dt.date.fromisoformat(day) - published).days]
+            own[video] = max(own.get(video, views), views)
+    expected = [(*key, len(own), *(_quantile(sorted(own.values()), s) for s in (0.25, 0.5, 0.75))) for key, own in best.items()]
+    ok, why = same_rows(q.view_growth_curve(spark, folder).collect(), expected)
+    assert ok, why
+
+
+def test_quantiles_are_exact_beyond_the_sketch(spark):
+    """Groups much larger than the sketch, one of them with many ties."""
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, null, id % 2) AS k", "if(id % 4 = 1, 500, (id * 7919) % 60000) AS v")
+    shares = [0.0, 0.1, 0.25, 0.5, 0.999, 1.0]
+    found = exact_quantiles(rows, ["k"], "v", shares, accuracy=200).collect()
+    values = defaultdict(list)
+    for k, v in rows.collect():
+        values[k].append(v)
+    assert {r.k: r.n for r in found} == {k: len(own) for k, own in values.items()}
+    for r in found:
+        own = sorted(values[r.k])
+        assert [x.between for x in r.quantiles] == pytest.approx([_quantile(own, s) for s in shares])
+        assert [x.low for x in r.quantiles] == [own[int(s * (len(own) - 1))] for s in shares]

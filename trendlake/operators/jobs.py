@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlake.operators.quantiles import exact_quantiles
 from trendlake.functions.columns import first_line, seconds_between
 from trendlake.operators.silver import as_timestamp
 from trendlake.schemas import JOB_LIMIT_S, TASK_KEYS, TASK_LIMITS_S
@@ -116,10 +117,12 @@ def _successful_durations(runs: DataFrame) -> DataFrame:
 
 def duration_stats(runs: DataFrame) -> DataFrame:
     """Exact per-task duration statistics; ``p50_s`` is the lower median."""
-    return _successful_durations(runs).groupBy("task_key").agg(
+    durations = _successful_durations(runs)
+    medians = exact_quantiles(durations, ["task_key"], "d", [0.5]).select(
+        F.col("task_key").alias("of"), F.col("quantiles")[0]["low"].alias("p50_s"))
+    return durations.groupBy("task_key").agg(
         F.count("*").alias("runs"), F.avg("d").alias("mean_s"), F.min("d").alias("min_s"),
-        F.max("d").alias("max_s"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY d)").alias("p50_s"))
+        F.max("d").alias("max_s")).join(medians, F.col("task_key").eqNullSafe(F.col("of"))).drop("of")
 
 
 def approx_duration_quantiles(runs: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlake.operators.quantiles import exact_quantiles
 from trendlake.operators.silver import keep_best
 
 DAY = "_batch_date"
@@ -137,11 +138,16 @@ def rolling_reach(silver: DataFrame, days: int = 7) -> DataFrame:
                .withColumn("_d", dnum))
     w = Window.partitionBy("channel_id").orderBy("_d").rangeBetween(-(days - 1), 0)
     per_day = per_day.withColumn("rows_7d", F.sum("rows_day").over(w))
-    # Each distinct (channel, video, day) counts toward the following ``days`` days.
-    spread = (base.select("channel_id", "video_id", dnum.alias("_v")).distinct()
-              .select("channel_id", "video_id",
-                      F.explode(F.sequence(F.col("_v"), F.col("_v") + (days - 1))).alias("_d")))
-    reach = spread.groupBy("channel_id", "_d").agg(F.count_distinct("video_id").alias("videos_7d"))
+    # A video counts from a day it trended to the end of the span, or to its next
+    # such day, where its count begins anew.  So two marks a row make a running sum.
+    seen = base.select("channel_id", "video_id", dnum.alias("_v")).distinct()
+    following = F.lead("_v").over(Window.partitionBy("channel_id", "video_id").orderBy("_v"))
+    marks = seen.withColumn("_next", following).select("channel_id", F.explode(F.array(
+        F.struct(F.col("_v").alias("_d"), F.lit(1).alias("more")),
+        F.struct(F.least(F.col("_v") + days, "_next").alias("_d"), F.lit(-1).alias("more")))).alias("m")).groupBy(
+        "channel_id", "m._d").agg(F.sum("m.more").alias("more"))
+    running = F.sum("more").over(Window.partitionBy("channel_id").orderBy("_d"))
+    reach = marks.select("channel_id", "_d", running.alias("videos_7d"))
     return (per_day.join(reach, ["channel_id", "_d"], "left")
             .select("channel_id", DAY, "videos_7d", F.col("rows_7d").cast("long").alias("rows_7d"),
                     "views_today"))
@@ -293,3 +299,31 @@ def category_mix(snapshots: DataFrame) -> DataFrame:
         F.sum("of.rows").alias("rows"), F.sum("of.share").alias("share"), F.sum("of.before").alias("before"),
         F.max("of.first").alias("first")).select(
         *month, "category_id", "rows", "share", F.when(~F.col("first"), F.col("share") - F.col("before")).alias("share_change"))
+
+
+def missing_values(snapshots: DataFrame, days: int = 7) -> DataFrame:
+    """Per day and field, the rows without a value (null, or the default that
+    typing puts in its place) and the same share over the ``days`` calendar days
+    before."""
+    missing = {name: F.col(name).isNull() for name in ("video_id", "published_at", "channel_id", "video_title", "channel_title",
+                                                      "category_id", "duration")}
+    missing |= {name: F.coalesce(F.col(name) == 0, F.lit(True)) for name in ("view_count", "like_count", "comment_count")}
+    missing["definition"] = F.coalesce(F.col("definition") == "unknown", F.lit(True))
+    daily = snapshots.groupBy(DAY).agg(F.count("*").alias("rows"), *[F.count_if(c).alias(name) for name, c in missing.items()])
+    cells = daily.select(DAY, "rows", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("field"), F.col(name).alias("missing")) for name in missing])).alias("of")).select(DAY, "rows", "of.*")
+    # A field has one row per calendar day.
+    before = Window.partitionBy("field").orderBy(F.unix_date(F.to_date(DAY))).rangeBetween(-days, -1)
+    return cells.select(DAY, "field", "rows", "missing", (F.col("missing") / F.col("rows")).alias("share"),
+                        (F.sum("missing").over(before) / F.sum("rows").over(before)).alias("previous_share"))
+
+
+def growth_curve(snapshots: DataFrame) -> DataFrame:
+    """Quartiles of videos' views per category and age in days; each video
+    counts once per age, with its highest count."""
+    age = F.datediff(F.to_date(DAY), "published_date").alias("age_days")
+    best = snapshots.where("video_id IS NOT NULL AND published_date IS NOT NULL").groupBy("category_id", age, "video_id").agg(
+        F.max("view_count").alias("views"))
+    found = exact_quantiles(best, ["category_id", "age_days"], "views", [0.25, 0.5, 0.75])
+    return found.select("category_id", "age_days", F.col("n").alias("videos"), *[
+        F.col("quantiles")[k]["between"].alias(name) for k, name in enumerate(("views_p25", "views_p50", "views_p75"))])

@@ -139,21 +139,27 @@ def upsert_table(spark: SparkSession, lake: Lake, source: DataFrame, quarantined
         touched = {tuple(r) for r in src.select(*partitions).unionByName(
             replaced.select(*partitions)).distinct().collect()}
         merged = merge_rows(target.where(partition_filter(partitions, touched)), src)
-        seen = Observation(f"merge_{uuid.uuid4().hex[:8]}")
-        replace_partitions(merged.observe(seen, F.collect_set(F.struct(*[
-            F.coalesce(F.col(p).cast("string"), F.lit("")) for p in partitions])).alias("partitions")), path, partitions)
-        present = {tuple(r) for r in seen.get["partitions"] or []}
-        # A partition whose rows all moved elsewhere (corrected publication
-        # dates) got none; its folder is overwritten with an empty file so it
-        # holds no rows either.
-        for values in touched:
-            if tuple("" if v is None else str(v) for v in values) not in present:
-                empty = spark.createDataFrame([], T.StructType([f for f in SILVER_SCHEMA.fields if f.name not in partitions]))
-                overwrite(empty, f"{path}/{_partition_dir(partitions, values)}")
+        replace_touched(spark, path, partitions, merged, touched)
     publish(spark, lake, SILVER, path, None, partitions)
     return read_silver(spark, lake).count()
 
 
+def replace_touched(spark: SparkSession, path: str, partitions, rows: DataFrame, touched) -> None:
+    """Replace the partitions in ``touched`` by ``rows``.
+
+    A partition whose rows all moved elsewhere (corrected publication dates) gets
+    none; its folder is overwritten with an empty file so it holds no rows
+    either."""
+    seen = Observation(f"merge_{uuid.uuid4().hex[:8]}")
+    replace_partitions(rows.observe(seen, F.collect_set(F.struct(*[
+        F.coalesce(F.col(p).cast("string"), F.lit("")) for p in partitions])).alias("partitions")), path, partitions)
+    present = {tuple(r) for r in seen.get["partitions"] or []}
+    for values in touched:
+        if tuple("" if v is None else str(v) for v in values) not in present:
+            empty = spark.createDataFrame([], T.StructType([f for f in SILVER_SCHEMA.fields if f.name not in partitions]))
+            overwrite(empty, f"{path}/{_partition_dir(partitions, values)}")
+
+
 def _partition_dir(partitions, values) -> str:
     """Folder of one partition as Spark names it."""
     return "/".join(f"{name}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for name, v in zip(partitions, values))

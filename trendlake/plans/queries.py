@@ -447,3 +447,11 @@ def description_link_report(spark, root):
 
 def channel_category_mix(spark, root):
     return snapshots.category_mix(_snap(spark, root))
+
+
+def missing_value_drift(spark, root, days=7):
+    return snapshots.missing_values(_snap(spark, root), days)
+
+
+def view_growth_curve(spark, root):
+    return snapshots.growth_curve(_snap(spark, root))
