@@ -139,6 +139,21 @@ def test_leaks_are_found_word_by_word_and_rephrased(spark, make_docs):
         assert {(r.doc_id, r.item_id) for r in leaks} == {(100, 7), (101, 9), (102, 3)}
 
 
+def test_copies_of_any_length_are_found(make_docs):
+    """Texts cut from documents, of every length from five words on, and half of
+    the longest with every fourth word changed."""
+    texts = [prose(k, 200) for k in range(110)]
+    items = []
+    for k, text in enumerate(texts[:100]):
+        words = text.split()[k:k + [5, 6, 8, 11, 12, 13, 20, 30, 30, 60][k % 10]]
+        if k % 10 == 8:
+            words[3::4] = prose(9000 + k, len(words[3::4])).split()
+        items.append((k, " ".join(words)))
+    docs = make_docs([*enumerate(texts), (200, "the same few words"), (201, " ".join(items[3][1].split()[:10]))])
+    leaks = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, make_docs([*items, (300, "the same few words")]).withColumnRenamed("doc_id", "item_id")).collect()}
+    assert leaks == {(k, k) for k in range(100)}
+
+
 def test_no_copy_is_lost_in_a_benchmark_of_thousands(spark, make_docs):
     items = [(k, prose(5000 + k, 30)) for k in range(3000)]
     rows = [(k, f"{prose(k, 50)} {items[50 * k][1]} {prose(100 + k, 50)}") for k in range(60)]

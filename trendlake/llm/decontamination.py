@@ -5,16 +5,21 @@ the whole corpus, and turned into latent vectors by a randomised singular
 value decomposition whose matrix products run as Spark jobs.  The space is
 fitted to the benchmark's passages: it keeps what tells items apart, where one
 fitted to the corpus would keep what most texts have in common.  A space holds
-no more passages than it has dimensions, so none of them loses by the
-projection; larger benchmarks get more spaces.
+up to four times as many passages as it has dimensions; larger benchmarks get more
+spaces.
 
 Every document is then read once, in overlapping windows.  Windows whose
 cosine with a passage is large enough are candidates; most windows are ruled
-out before, as their share of benchmark words bounds that cosine.  A candidate
-counts if the longest common subsequence of words covers most of the item, or
+out before, as benchmark words carry too little of their weight.  The projection takes
+away most of a window that is only partly a copy, and nearly all of one that is
+none; so the cosine divides by the geometric mean of the window's lengths before
+and after it, which tells both apart.  A candidate counts if the longest common subsequence of words covers most of the item, or
 half of it and the item's answer stands there as well.
 
-Benchmarks of any size are searched in blocks of ``block`` items, so what is
+Items of under twelve words say too little for that.  They are found where their
+words stand in exactly their order, looked up by their rarest word.
+
+Benchmarks of any size are searched in blocks of bounded text, so what is
 broadcast is bounded.  A block takes one pass over the documents."""
 
 from __future__ import annotations
@@ -34,6 +39,10 @@ _ARROW = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("cosine",
                     ("covered", pa.float64()), ("answered", pa.bool_()), ("word", pa.int64())])
 _WORD = re.compile(r"\w+")
 WINDOW, STRIDE, PASSAGE = 32, 16, 64
+#: Items of fewer words are found by their exact words, and of fewer than SHORTEST not at all.
+SHORT, SHORTEST = 12, 5
+#: Passages in a latent space for each of its dimensions.
+DENSITY = 4
 
 
 def words_of(text: str | None) -> list[str]:
@@ -135,19 +144,33 @@ class LatentIndex:
 
     A space is a tuple: for each word its row in the basis (-1 if none of the
     space's passages has it), the basis, the passages' vectors, and the item
-    each passage belongs to."""
+    each passage belongs to.  ``short`` has the short items by the number of their
+    rarest word: its place in the item, all its words, and the item."""
 
     items: list[tuple[int, str, str | None]]
     vocabulary: dict[str, int]
     weights: np.ndarray  # per word; the last one stands for all words no item has
     spaces: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+    short: dict[int, list[tuple[int, list[int], int]]]
+
+    def numbers(self, words: list[str]) -> np.ndarray:
+        """Each word's number, -1 for one that no item has."""
+        return np.fromiter((self.vocabulary.get(w, -1) for w in words), np.int64, len(words))
+
+    def repeated(self, ids: np.ndarray) -> dict[int, int]:
+        """The short items that stand in a text, and where each begins."""
+        found: dict[int, int] = {}
+        for at in np.flatnonzero(np.isin(ids, list(self.short))).tolist() if self.short else []:
+            for place, own, owner in self.short[int(ids[at])]:
+                if at >= place and ids[at - place:at - place + len(own)].tolist() == own:
+                    found.setdefault(owner, at - place)
+        return found
 
-    def candidates(self, words: list[str], cosine: float) -> dict[int, list[tuple[float, int]]]:
+    def candidates(self, ids: np.ndarray, cosine: float) -> dict[int, list[tuple[float, int]]]:
         """For each item the windows (cosine, first word) that are similar."""
-        ids = np.fromiter((self.vocabulary.get(w, -1) for w in words), np.int64, len(words))
         weights = self.weights[ids]
-        starts = np.arange(0, max(len(words) - WINDOW + STRIDE, 1), STRIDE)
-        ends = np.minimum(starts + WINDOW, len(words))
+        starts = np.arange(0, max(len(ids) - WINDOW + STRIDE, 1), STRIDE)
+        ends = np.minimum(starts + WINDOW, len(ids))
         every = np.concatenate([[0], np.cumsum(weights ** 2)])
         norms = every[ends] - every[starts]
         found: dict[int, list[tuple[float, int]]] = {}
@@ -162,7 +185,8 @@ class LatentIndex:
                 inside = places < ends[part][:, None]
                 places = np.minimum(places, len(ids) - 1)
                 vectors = np.einsum("ij,ijk->ik", np.where(inside, factors[places], 0).astype(np.float32), basis[own[places]])
-                similar = vectors @ passages.T / np.sqrt(np.maximum(norms[part], 1e-9))[:, None]
+                lengths = np.sqrt(norms[part]) * np.linalg.norm(vectors, axis=1)
+                similar = vectors @ passages.T / np.sqrt(np.maximum(lengths, 1e-9))[:, None]
                 for k, passage in zip(*np.nonzero(similar >= cosine)):
                     found.setdefault(int(owners[passage]), []).append((float(similar[k, passage]), int(starts[part[k]])))
         return found
@@ -174,16 +198,23 @@ def build_index(docs: DataFrame, items: list[tuple[int, str, str | None]], rank:
     total = max(docs.count(), 1)
     frequencies = document_frequencies(docs, vocabulary)
     weights = np.append(np.log((total + 1) / (frequencies + 1)) + 0.1, np.log(total + 1) + 0.1)
-    rows, owners = [], []
+    rows, owners, short = [], [], {}
     for k, words in enumerate(texts):
+        if len(words) < SHORT:
+            own = [vocabulary[w] for w in words]
+            place = int(np.argmax(weights[own]))
+            if len(words) >= SHORTEST:
+                short.setdefault(own[place], []).append((place, own, k))
+            continue
         for at in range(0, max(len(words) - PASSAGE // 2, 1), PASSAGE // 2):
             counts = Counter(vocabulary[w] for w in words[at:at + PASSAGE])
             row = np.array([n * weights[w] for w, n in counts.items()])
             rows.append((list(counts), (row / np.linalg.norm(row)).tolist()))
             owners.append(k)
-    spaces = [_latent_space(docs.sparkSession, rows[at:at + rank], np.array(owners[at:at + rank]), len(vocabulary), rank)
-              for at in range(0, len(rows), rank)]
-    return LatentIndex(items, vocabulary, weights, spaces)
+    size = rank * DENSITY
+    spaces = [_latent_space(docs.sparkSession, rows[at:at + size], np.array(owners[at:at + size]), len(vocabulary), rank)
+              for at in range(0, len(rows), size)]
+    return LatentIndex(items, vocabulary, weights, spaces, short)
 
 
 def _latent_space(spark: SparkSession, passages: list[tuple[list[int], list[float]]], owners: np.ndarray, words: int,
@@ -204,15 +235,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.3, cover
     """Every document and benchmark item it repeats: doc_id, item_id, cosine of
     the window that shows it, the share of the item's words covered in order,
     whether the answer is there, and the window's first word.  ``rank`` is the
-    number of dimensions of a latent space and of passages in it.
+    number of dimensions of a latent space.
 
-    ``benchmark`` has item_id, text and perhaps answer.  Items and documents
-    without words match nothing; rows that repeat an id are searched one by
+    ``benchmark`` has item_id, text and perhaps answer.  It is searched in blocks of
+    ``block`` items and 400 times as many characters at most.  Items of fewer than five
+    words, which any text may hold, and documents without words match nothing; rows that repeat an id are searched one by
     one; an empty benchmark or corpus gives no rows."""
     spark = docs.sparkSession
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select("item_id", "text", answer.alias("answer")).filter(F.col("text").rlike(r"(?U)\w"))
-    blocks = -(-items.count() // block)
+    count, chars = items.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    blocks = max(-(-count // block), -(-chars // (400 * block)))
     found = spark.createDataFrame([], LEAKS)
     for k in range(blocks):
         own = [tuple(r) for r in items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
@@ -232,7 +265,9 @@ def _search(docs: DataFrame, index: LatentIndex, cosine: float, covered: float)
             leaks = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = words_of(text)
-                for owner, windows in (index.candidates(words, cosine) if words else {}).items():
+                ids = index.numbers(words)
+                leaks += [(doc_id, items[owner].item_id, 1.0, 1.0, True, at) for owner, at in index.repeated(ids).items()]
+                for owner, windows in (index.candidates(ids, cosine) if words else {}).items():
                     item = items[owner]
                     for score, start in sorted(windows, reverse=True):
                         span = words[max(0, start - item.length):start + WINDOW + item.length]
