@@ -48,6 +48,16 @@ def test_words_in_capitals_count_in_any_text():
         assert dict(zip(toxicity.FEATURES, toxicity.features(text, {}, frozenset())))["words in capitals"] == share
 
 
+def test_insults_near_second_persons_count_once_each():
+    """Made-up words; every place is compared with every other here."""
+    words = ["you" if k % 37 == 0 else "grobnak" if k % 5 == 0 else "word" for k in range(400)]
+    hits, seconds = ([k for k, w in enumerate(words) if w == wanted] for wanted in ("grobnak", "you"))
+    near = sum(min(abs(k - at) for at in seconds) <= toxicity.NEAR for k in hits)
+    lexicon = {"grobnak": 1.0}
+    found = toxicity.features(" ".join(words), lexicon, frozenset(w[:4] for w in lexicon))
+    assert math.log1p(near) in found and near < len(hits)
+
+
 def test_language_model_against_counting(make_docs):
     rows = [(k, prose(k % 35, 40)) for k in range(100)] + [(200, None)]
     got = language_model.score_documents(make_docs(rows).withColumn("learned", F.col("doc_id") < 80), block_chars=3000).collect()

@@ -12,7 +12,7 @@ rows share is counted before it is shuffled, and its join is split."""
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -76,13 +76,15 @@ def _ranked(rows: DataFrame, total: int) -> DataFrame:
             .withColumn("rank", F.col("before") + F.col("number") - 1))
 
 
-def shard_documents(docs: DataFrame, shards: int = 8, link: Column | None = None, rounds: int = 12) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 8, link: Column | None = None) -> DataFrame:
     """Every row's shard and its slot there (gapless from 0): doc_id, size
     (bytes of the text and one more), text_crc32, shard, slot.
 
-    Shards' row counts differ by one at most; ``rounds`` bounds the search.  ``link`` says which rows belong
+    Shards' row counts differ by one at most.  ``link`` says which rows belong
     together; null links count as one another's, null texts as empty.  Rows
-    with equal or null ids are placed one by one."""
+    with equal or null ids are placed one by one.  The search for better places
+    ends when no row wants to move, or when three rounds in a row leave the groups in
+    as many pieces as before."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
@@ -94,11 +96,17 @@ def shard_documents(docs: DataFrame, shards: int = 8, link: Column | None = None
         "lone": F.coalesce("lone", F.lit(True)), "shard": F.pmod("mark", F.lit(shards)).cast("int")})
     placed = settled(placed)
     linked = placed.filter("not lone")
-    for k in range(rounds):
+    fewest, idle = None, 0
+    for k in count():
         moved = _propagate(linked, 0.95 * total / shards, shards, k)  # as many move as fit on average
         if moved is None:
             break
         linked = settled(moved)
+        pieces = linked.select("link", "shard").distinct().count()
+        idle = 0 if fewest is None or pieces < fewest else idle + 1
+        fewest = pieces if fewest is None else min(fewest, pieces)
+        if idle == 3:
+            break
     placed = settled(linked.unionByName(placed.filter("lone")))
 
     counts = _counts(placed, shards)

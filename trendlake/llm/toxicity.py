@@ -71,7 +71,8 @@ def features(text: str | None, lexicon: dict[str, float], heads: frozenset[str])
                 hidden += 1
                 break
     seconds = np.array([k for k, word in enumerate(words) if word in SECOND_PERSON])
-    near = sum(bool(len(seconds)) and bool(np.abs(seconds - k).min() <= NEAR) for k, _, _ in hits)
+    at = np.array([k for k, _, _ in hits])
+    near = np.count_nonzero(np.searchsorted(seconds, at - NEAR) < np.searchsorted(seconds, at + NEAR, "right"))
     code = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     ascii_upper = np.count_nonzero((code >= 65) & (code <= 90))
     ascii_lower = np.count_nonzero((code >= 97) & (code <= 122))
