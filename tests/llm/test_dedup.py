@@ -49,17 +49,54 @@ def test_shards_hold_every_near_pair():
     points = rng.integers(0, 1 << 63, 3000, dtype=np.uint64)
     flips = np.array([sum(1 << int(b) for b in rng.choice(64, 4, False)) for _ in points], np.uint64)
     points = np.concatenate([points, points ^ flips])
-    for trees in (5, 3):
+    for groups in (3, 5, 6, 8):
         met = set()
-        for mask in simhash._masks(trees):
-            tree = simhash.ShardTree(np.sort(points[:1500]), len(points), mask, 4 // trees, 200)
-            assert tree.leaves > 5
-            for own, *_ in tree.route(points):
-                inside = set(own.tolist())
-                met |= {k for k in range(3000) if int(points[k]) in inside and int(points[k + 3000]) in inside}
+        for mask in simhash.bit_masks(groups, 4):
+            tree = simhash.ShardTree(np.sort(points[:1500]), len(points), mask, 4 // groups, 200)
+            assert tree.shards > 5
+            places = {}
+            for own, *place in tree.route(points):
+                for point, *at in zip(own.tolist(), *(p.tolist() for p in place)):
+                    places.setdefault(point, set()).add(tuple(at))
+            met |= {k for k in range(3000) if places[int(points[k])] & places[int(points[k + 3000])]}
         assert len(met) == 3000
 
 
+def test_copies_of_a_fingerprint_stay_level_as_the_corpus_grows():
+    rng = np.random.default_rng(2)
+    sample, more = rng.integers(0, 1 << 63, (2, 20_000), dtype=np.uint64) * np.uint64(2)
+    copies = []
+    for total in (15_000_000, 150_000_000, 1_500_000_000):
+        groups = simhash.enough_groups(total, 4, 2048)
+        trees = [simhash.ShardTree(np.sort(sample), total, mask, 0, 2048) for mask in simhash.bit_masks(groups, 4)]
+        copies.append(sum(len(own) for tree in trees for own, *_ in tree.route(more)) / len(more))
+    assert copies == [15, 15, 15]
+
+
+def test_links_within_a_shard_join_the_same_points_as_all_pairs():
+    rng = np.random.default_rng(3)
+    flips = np.uint64(1) << rng.integers(0, 64, (3, 700), dtype=np.uint64)
+    crowd = np.unique(np.uint64(12345) ^ flips[0] ^ flips[1] ^ flips[2])
+    points = np.concatenate([crowd, rng.integers(0, 1 << 63, 900, dtype=np.uint64)])
+    for distance in (0, 2, 4):
+        root = np.arange(len(points))
+        near = np.bitwise_count(points[:, None] ^ points[None, :]) <= distance
+        for _ in range(len(points)):
+            least = np.where(near, root[None, :], len(points)).min(1)
+            if (least == root).all():
+                break
+            root = least
+        a, b = simhash.near_links(points, distance, block=64)
+        group = {int(p): int(p) for p in points}
+        for x, y in zip(a.tolist(), b.tolist()):
+            group[x] = y
+        want = {frozenset(points[root == r].tolist()) for r in np.unique(root)}
+        got = {}
+        for point, top in group.items():
+            got.setdefault(top, set()).add(point)
+        assert {frozenset(g) for g in got.values()} == want
+
+
 def test_near_copies_against_all_pairs(make_docs):
     rows = []
     for k in range(60):
@@ -75,5 +112,7 @@ def test_near_copies_against_all_pairs(make_docs):
             for b in prints:
                 if (prints[a] ^ prints[b]).bit_count() <= 4:
                     root[a] = root[b] = min(root[a], root[b])
-    got = {r.doc_id: r.component_id for r in simhash.near_duplicate_groups(make_docs(rows), capacity=16).collect()}
-    assert got == root and len(set(root.values())) < len(root)
+    assert len(set(root.values())) < len(root)
+    for groups in (None, 3):
+        found = simhash.near_duplicate_groups(make_docs(rows), groups=groups, capacity=16)
+        assert {r.doc_id: r.component_id for r in found.collect()} == root
