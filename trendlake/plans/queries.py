@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.operators import (
-    alerts, approx, jobs, landing_reports, marts, pages, silver, snapshots, storage, text_reports,
+    alerts, approx, jobs, landing_reports, marts, pages, reuploads, silver, snapshots, storage,
+    text_reports,
 )
 from trendlake.session import configure, settled
 from trendlake.sources.tables import feed_table, spread
@@ -441,6 +442,10 @@ def title_term_trends(spark, root):
     return text_reports.term_trends(_snap(spark, root))
 
 
+def reupload_report(spark, root, min_similarity=0.8):
+    return reuploads.reuploads(_snap(spark, root), min_similarity)
+
+
 def description_link_report(spark, root):
     return text_reports.description_links(_landing(spark, root))
 

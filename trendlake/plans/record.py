@@ -55,10 +55,22 @@ def silver_version(spark: SparkSession, lake: Lake) -> Version:
 def publish(spark: SparkSession, lake: Lake, name: str, path: str, now=None, partition_by=()) -> None:
     """Make a completely written folder the current version of a table.
     Readers by name switch from the old version to the new in one step."""
-    if current(spark, lake).get(name) != Version(path, tuple(partition_by)):
-        entry = spark.createDataFrame([(name, path, list(partition_by), now, time.time_ns())], _ENTRY)
-        append(entry.withColumn("published_at", F.coalesce("published_at", F.current_timestamp())), f"{lake.state}/versions")
-    _show(spark, lake, name, path)
+    publish_together(spark, lake, {name: Version(path, tuple(partition_by))}, now)
+
+
+def publish_together(spark: SparkSession, lake: Lake, tables: dict[str, Version], now=None) -> None:
+    """Make completely written folders the current versions of several tables.
+
+    Their entries are written as one file, so the record holds either all of
+    the new versions or none.  The names in the catalog follow one by one; if
+    that is interrupted, :func:`reopen` completes it."""
+    known = current(spark, lake)
+    changed = [(name, v.path, list(v.partition_by), now, time.time_ns()) for name, v in tables.items() if known.get(name) != v]
+    if changed:
+        entries = spark.createDataFrame(changed, _ENTRY).coalesce(1)
+        append(entries.withColumn("published_at", F.coalesce("published_at", F.current_timestamp())), f"{lake.state}/versions")
+    for name, version in tables.items():
+        _show(spark, lake, name, version.path)
 
 
 def _show(spark: SparkSession, lake: Lake, name: str, path: str) -> None:
