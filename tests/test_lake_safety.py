@@ -150,6 +150,18 @@ def test_interrupted_backfills_end_like_whole_ones(spark, scratch, monkeypatch):
     assert tables[0] == tables[1] == tables[2]
 
 
+def test_a_merge_shuffles_only_rows_of_its_days(spark, scratch, monkeypatch):
+    lake = Lake(scratch, db="merge_by_day")
+    rows = landing(spark, [(PATH.format(d=f"2024-03-0{k}", k=1), f"2024-03-0{k}", body(item("v1", views=str(k)), item(f"w{k}")))
+                           for k in (5, 6)])
+    m.merge_landed(spark, lake, silver_transform(rows, NOW))
+    compared, merge = [], m.merge_rows
+    monkeypatch.setattr(m, "merge_rows", lambda target, source: compared.append(target.count()) or merge(target, source))
+    m.merge_landed(spark, lake, silver_transform(rows.where("batch_date = '2024-03-06'"), NOW))
+    assert compared == [2]
+    assert m.read_silver(spark, lake).exceptAll(silver_transform(rows, NOW)).isEmpty() and m.read_silver(spark, lake).count() == 4
+
+
 def test_a_new_session_finds_the_current_versions_and_merges_in_their_layout(spark, scratch):
     lake = Lake(scratch, db="first_session")
     days = _landed(spark, lake)
