@@ -150,6 +150,30 @@ def test_interrupted_backfills_end_like_whole_ones(spark, scratch, monkeypatch):
     assert tables[0] == tables[1] == tables[2]
 
 
+def test_a_backfill_rewrites_only_its_own_days(spark, scratch, monkeypatch):
+    lake = Lake(scratch, db="backfill_by_day")
+    rows = landing(spark, [(PATH.format(d=f"2024-03-0{k}", k=1), f"2024-03-0{k}", body(item("v1", views=str(k)), item(f"w{k}")))
+                           for k in range(1, 7)])
+    write_landing(rows, lake.landing).count()
+    days, rewritten, replace = m.landed_days(rows), [], m.replace_touched
+    m.merge_landed(spark, lake, silver_transform(rows.where("batch_date = '2024-03-01'"), NOW))
+
+    def replacing(*args):
+        if len(rewritten) == 3:
+            raise InterruptedError
+        rewritten.append(args[4])
+        return replace(*args)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(m, "replace_touched", replacing)
+        runs.backfill(spark, lake, days, NOW, "api")
+    assert rewritten == [{(day,)} for day in days[:3]]
+    runs.backfill(spark, lake, days, NOW, "api")
+    assert record.silver_version(spark, lake).partition_by == m.SILVER_PARTITIONS
+    expected, got = silver_transform(rows, NOW), m.read_silver(spark, lake)
+    assert got.count() == 12 and got.exceptAll(expected).isEmpty()
+
+
 def test_a_merge_shuffles_only_rows_of_its_days(spark, scratch, monkeypatch):
     lake = Lake(scratch, db="merge_by_day")
     rows = landing(spark, [(PATH.format(d=f"2024-03-0{k}", k=1), f"2024-03-0{k}", body(item("v1", views=str(k)), item(f"w{k}")))
