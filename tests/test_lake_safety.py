@@ -19,6 +19,7 @@ from trendlake.plans import medallion as m
 from trendlake.plans import record, runs
 from trendlake.plans.lake import Lake
 from trendlake.schemas import SILVER_SCHEMA
+from trendlake.session import configure
 from trendlake.sources.landing import write_landing
 from trendlake.sources.tables import conform, feed_table
 from trendlake.streaming.jobs import bronze_stream
@@ -174,6 +175,18 @@ def test_a_backfill_rewrites_only_its_own_days(spark, scratch, monkeypatch):
     assert got.count() == 12 and got.exceptAll(expected).isEmpty()
 
 
+def test_python_workers_get_large_documents_in_small_batches(spark):
+    configure(spark)
+    documents = spark.range(0, 24, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("body"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield batch.body.str.len().agg(["sum"]).to_frame("size")
+
+    got = [r.size for r in documents.mapInPandas(sizes, "size long").collect()]
+    assert sum(got) == 24 << 20 and max(got) <= 8 << 20
+
+
 def test_a_merge_shuffles_only_rows_of_its_days(spark, scratch, monkeypatch):
     lake = Lake(scratch, db="merge_by_day")
     rows = landing(spark, [(PATH.format(d=f"2024-03-0{k}", k=1), f"2024-03-0{k}", body(item("v1", views=str(k)), item(f"w{k}")))
