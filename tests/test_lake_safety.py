@@ -175,6 +175,22 @@ def test_a_backfill_rewrites_only_its_own_days(spark, scratch, monkeypatch):
     assert got.count() == 12 and got.exceptAll(expected).isEmpty()
 
 
+def test_merges_by_day_read_only_the_folders_of_their_days(spark, scratch, monkeypatch):
+    lake = Lake(scratch, db="merge_one_folder")
+    days = ["2024-03-05", "2024-03-06", "2024:03:07"]
+    rows = landing(spark, [(PATH.format(d="2024-03-05", k=k), day, body(item("v1", views="1"), item(f"w{k}"))) for k, day in enumerate(days)])
+    source = silver_transform(rows, NOW).persist()
+    m.merge_landed(spark, lake, source)
+    mt.lay_out_for_days(spark, lake)
+    read, merge = [], m.merge_rows
+    monkeypatch.setattr(m, "merge_rows", lambda target, new: read.append(len(target.inputFiles())) or merge(target, new))
+    for day in days:
+        m.merge_landed(spark, lake, source.where(F.col("_batch_date") == day).withColumn("view_count", F.lit(9).cast("long")))
+    assert read == [1, 1, 1]
+    got = m.read_silver(spark, lake)
+    assert got.count() == 6 and got.where("view_count = 9").count() == 6
+
+
 def test_python_workers_get_large_documents_in_small_batches(spark):
     configure(spark)
     documents = spark.range(0, 24, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("body"))
