@@ -17,13 +17,14 @@ from trendlake.llm.exact_dedup import drop_duplicates
 from trendlake.llm.packing import pack_documents
 from trendlake.llm.simhash import near_duplicate_groups
 from trendlake.llm.toxicity import fit_toxicity
-from trendlake.session import scratch_path, settled
+from trendlake.session import configure, scratch_path, settled
 
 KEY = "_stored_row"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what scores below 0.5 with a model fitted to the folder's labels."""
+    configure(spark)
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return model.scored(docs).filter("score < 0.5").select("row.*").withColumn(KEY, F.monotonically_increasing_id())
 
@@ -54,6 +55,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training sequences' pieces with their token ids."""
+    configure(spark)
     return pack_documents(docs)
 
 

@@ -24,3 +24,11 @@ def test_rows_are_dropped_one_by_one_whatever_their_ids(spark, make_docs, data_d
     assert sorted((r.doc_id or 0, r.text.lower()) for r in kept.collect()) == sorted(
         [(5, prose(3, 50)), (5, prose(4, 50)), (0, prose(5, 50)), (1, prose(6, 50))])
     assert kept.columns == near.columns
+
+
+def test_whole_documents_reach_workers_in_batches_limited_by_size(spark, make_docs, data_dir):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.pack):
+        spark.conf.unset(limit)
+        stage(spark, make_docs([(1, prose(1, 50))]), f"{data_dir}/sf0.001")
+        assert int(spark.conf.get(limit)) == 4 << 20
