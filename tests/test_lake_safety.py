@@ -20,7 +20,7 @@ from trendlake.plans import record, runs
 from trendlake.plans.lake import Lake
 from trendlake.schemas import SILVER_SCHEMA
 from trendlake.session import configure
-from trendlake.sources.landing import write_landing
+from trendlake.sources.landing import LandingFolderMissing, write_landing
 from trendlake.sources.tables import conform, feed_table
 from trendlake.streaming.jobs import bronze_stream
 
@@ -175,6 +175,22 @@ def test_a_backfill_rewrites_only_its_own_days(spark, scratch, monkeypatch):
     assert got.count() == 12 and got.exceptAll(expected).isEmpty()
 
 
+def test_a_backfill_reads_documents_once_and_stops_at_a_missing_day(spark, scratch, monkeypatch):
+    loads, ingest = [], m.ingest_bronze
+    monkeypatch.setattr(m, "ingest_bronze", lambda *args, **more: loads.append(args[2]) or ingest(*args, **more))
+    lake = Lake(f"{scratch}/whole", db="backfill_loads_once")
+    days = _landed(spark, lake)
+    runs.backfill(spark, lake, days, NOW, "api")
+    assert loads == [days] and m.read_silver(spark, lake).count() == 6
+
+    lake = Lake(f"{scratch}/missing", db="backfill_missing_day")
+    days = _landed(spark, lake)
+    with pytest.raises(LandingFolderMissing):
+        runs.backfill(spark, lake, [*days[:2], "2024-03-06T", days[2]], NOW, "api")
+    assert runs.completed_days(spark, lake) == set(days[:2])
+    assert m.read_silver(spark, lake).count() == 4
+
+
 def test_merges_by_day_read_only_the_folders_of_their_days(spark, scratch, monkeypatch):
     lake = Lake(scratch, db="merge_one_folder")
     days = ["2024-03-05", "2024-03-06", "2024:03:07"]
