@@ -107,6 +107,25 @@ def test_compaction_keeps_every_row_of_any_source(spark, scratch, snaps):
     assert compacted(snaps.limit(2000), (), 300).count() == 2000
 
 
+def _rows_per_shuffle(df):
+    """How many rows each shuffle writes when ``df`` is computed."""
+    df.collect()
+    rows, nodes = {}, [df._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if "QueryStage" in node.getClass().getSimpleName():
+            node = node.plan()
+        if node.nodeName() == "Exchange":
+            rows[node.id()] = node.metrics().apply("shuffleRecordsWritten").value()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return list(rows.values())
+
+
+def test_compaction_shuffles_whole_rows_once(spark, snaps):
+    stored, rows = conform(snaps, SILVER_SCHEMA), snaps.count()
+    assert sum(n >= rows for n in _rows_per_shuffle(compacted(stored, m.SILVER_PARTITIONS, 50))) == 1
+
+
 def test_clustering_narrows_ranges_even_behind_a_long_common_prefix(spark, scratch, snaps):
     source = snaps.withColumn("channel_id", F.concat(F.lit("a-long-common-prefix-"), "channel_id"))
 
